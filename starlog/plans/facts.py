@@ -38,7 +38,7 @@ features AS (
          CASE WHEN m THEN regexp_extract(tt, '{TITLE_RX}', 1) ELSE tt END AS title_clean,
          CASE WHEN m THEN TRY_CAST(CASE WHEN length(yt) > 4 THEN split_part(yt, '-', 1)
                                         ELSE yt END AS INTEGER) END AS year,
-         DATE '1970-01-01' + CAST(floor((rated_at + 43200) / 604800) * 7 + 3 AS INTEGER)
+         DATE '1970-01-01' + TRY_CAST(floor((rated_at + 43200) / 604800) * 7 + 3 AS INTEGER)
            AS review_week
   FROM parsed
 )"""
