@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlog.operators.effects import EFFECT_KEYS, effects_long
+from starlog.operators.effects import EFFECT_KEYS, effects_long, predict
 from starlog.operators.evaluation import scored_metrics, strict_rmse
 from starlog.operators.splits import covered_flag, stratified_split as add_sampled
 from starlog.plans.facts import FACTS_CTE
-from starlog.plans.store import (DEFAULT_GRID, HOLDOUT_FRACTION, HOLDOUT_SEED, TARGET_RMSE,
-                                 RatingStore)
+from starlog.plans.store import (DEFAULT_GRID, HOLDOUT_FRACTION, HOLDOUT_SEED, MODEL_COLUMNS,
+                                 TARGET_RMSE, RatingStore, param_tag)
+from starlog.sources.model_files import load_model, model_is_saved, save_model
+from starlog.storage import committed_path
 
 # Names of the compared models, in the order they are built up.
 MODEL_NAMES = (
@@ -213,6 +215,29 @@ def relative_improvement(spark: SparkSession, data_dir: str, target: float = TAR
     return spark.createDataFrame(out, "step int, method string, gain double")
 
 
+def model_roundtrip(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID) -> DataFrame:
+    """Save the final model with its split, restore it in a fresh session, score hold-out.
+
+    The saved folder is written once per input version; restoring reads only the
+    saved tables and the hold-out partition of the labelled facts they point at.
+    """
+    store = _store(spark, data_dir)
+    folder = f"{store.dir}/saved-model-{param_tag(grid)}"
+    if not model_is_saved(spark, folder):
+        labelled = store.labelled()
+        save_model(store.final_model(grid), folder,
+                   labels=labelled.select("rating_id", "split"),
+                   data_path=committed_path(spark, f"{store.dir}/split-labelled"))
+    return restore_and_score(spark.newSession(), folder)
+
+
+def restore_and_score(spark: SparkSession, folder: str) -> DataFrame:
+    """In the given session, load a saved model and score the hold-out facts it names."""
+    model, data_path = load_model(spark, folder)
+    hold = spark.read.parquet(data_path).where(F.col("split") == "holdout")
+    return predict(hold.select(*MODEL_COLUMNS), model).select("rating_id", "pred")
+
+
 # -- reference SQL (DuckDB dialect) over the stored tables ---------------------
 
 def _split_cte(source: str, out: str, p: float, seed: int) -> str:

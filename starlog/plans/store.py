@@ -37,7 +37,7 @@ TARGET_RMSE = 0.86490
 MODEL_COLUMNS = ["rating_id", "user_id", "film_id", "stars", "genres", "year", "review_week"]
 
 
-def _tag(values: Sequence[float]) -> str:
+def param_tag(values: Sequence[float]) -> str:
     return hashlib.sha1(",".join(repr(float(v)) for v in values).encode()).hexdigest()[:10]
 
 
@@ -120,7 +120,7 @@ class RatingStore:
             label: str) -> EffectTables:
         rows = self.split_rows(*splits)
         return fit_effects(rows, mu, lams,
-                           materialize=self._materializer(f"model-{label}-{_tag(lams)}"))
+                           materialize=self._materializer(f"model-{label}-{param_tag(lams)}"))
 
     def unregularised(self) -> EffectTables:
         """The five effects fitted on train with penalty 0."""
@@ -155,7 +155,7 @@ class RatingStore:
                     rows.append((lam, res[f"r{i}"], res[f"c{i}"], res["_n"] - res[f"c{i}"]))
             return self.spark.createDataFrame(
                 rows, "lam double, rmse double, n_scored bigint, n_unscored bigint")
-        return self.stage(f"sweep-{_tag(grid)}", build)
+        return self.stage(f"sweep-{param_tag(grid)}", build)
 
     def best_lambda(self, grid: Sequence[float] = DEFAULT_GRID) -> DataFrame:
         """One row: the penalty with the smallest RMSE (first on ties), and that RMSE."""
@@ -190,4 +190,4 @@ class RatingStore:
                  (1, "Final model holdout", rmse,
                   None if rmse is None else rmse - float(target))],
                 "step int, method string, rmse double, difference double")
-        return self.stage(f"report-{_tag([*grid, target])}", build)
+        return self.stage(f"report-{param_tag([*grid, target])}", build)

@@ -93,3 +93,13 @@ def read_committed(spark: SparkSession, table_dir: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no completely written table at {table_dir}")
     return spark.read.parquet(path)
+
+
+def child_dirs(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Sub-folders of ``path`` whose names start with ``prefix``, sorted by name."""
+    fs, hpath = _path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = [s.getPath().toString() for s in fs.listStatus(hpath)
+             if s.isDirectory() and s.getPath().getName().startswith(prefix)]
+    return sorted(names)
