@@ -16,6 +16,7 @@ fewer than three points carry weight.
 from __future__ import annotations
 
 import math
+from decimal import Decimal, localcontext
 from collections.abc import Sequence
 
 import numpy as np
@@ -61,6 +62,42 @@ def local_operator(xs: np.ndarray, at: float, span: float = SPAN) -> np.ndarray
     return w * (c0 + c1 * z + c2 * z * z)
 
 
+def local_fit(xs: np.ndarray, ys: np.ndarray, at: float, span: float = SPAN) -> float | None:
+    """Intercept of the weighted local quadratic at ``at`` by Cramer's rule.
+
+    Weights and offsets are doubles; the moment sums and the 3x3 solve run in
+    160-digit decimal arithmetic, so the result is the correctly rounded solution
+    for those doubles even where few points carry weight and the system is
+    nearly singular (where plain double sums lose several digits).
+    """
+    w, dmax = local_weights(xs, at, span)
+    keep = w > 0
+    if np.count_nonzero(keep) < 3:
+        return None
+    z = (xs[keep] - at) / dmax
+    with localcontext() as ctx:
+        ctx.prec = 160
+        wd = [Decimal(float(v)) for v in w[keep]]
+        zd = [Decimal(float(v)) for v in z]
+        yd = [Decimal(float(v)) for v in ys[keep]]
+        s = [Decimal(0)] * 5
+        t = [Decimal(0)] * 3
+        for wi, zi, yi in zip(wd, zd, yd):
+            p = wi
+            for k in range(5):
+                s[k] += p
+                if k < 3:
+                    t[k] += p * yi
+                p *= zi
+        det = (s[0] * (s[2] * s[4] - s[3] * s[3]) - s[1] * (s[1] * s[4] - s[3] * s[2])
+               + s[2] * (s[1] * s[3] - s[2] * s[2]))
+        if det == 0:
+            return None
+        num = (t[0] * (s[2] * s[4] - s[3] * s[3]) - s[1] * (t[1] * s[4] - s[3] * t[2])
+               + s[2] * (t[1] * s[3] - s[2] * t[2]))
+        return float(num / det)
+
+
 def grid_of(xs: np.ndarray, points: int = GRID_POINTS) -> np.ndarray:
     lo, hi = float(np.min(xs)), float(np.max(xs))
     step = (hi - lo) / (points - 1)
@@ -86,7 +123,7 @@ def fit_series(xs: np.ndarray, ys: np.ndarray, band: bool = False,
     xs, ys = xs[order].astype(float), ys[order].astype(float)
     grid = grid_of(xs, points)
     ops = [local_operator(xs, g, span) for g in grid]
-    fit = [None if op is None else float(op @ ys) for op in ops]
+    fit = [local_fit(xs, ys, g, span) for g in grid]
     out = {"grid": np.arange(points, dtype=np.int32), "x": grid, "fit": fit}
     if band:
         se = [None] * points

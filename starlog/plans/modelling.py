@@ -385,10 +385,8 @@ WEEK_EFFECT_SQL = f"WITH {_TRAIN_FIT} SELECT k AS review_week, n, b AS effect FR
 REGULARIZED_EFFECTS_SQL = f"WITH {_TRAIN_FIT} {_effects_long('u')}"
 
 PREDICT_RATINGS_SQL = f"""WITH {_TRAIN_FIT}
-SELECT CAST(k AS INTEGER) AS k, rating_id, pred FROM (
-  UNPIVOT INCLUDE NULLS (SELECT rating_id, p0 AS "0", p1 AS "1", p2 AS "2", p3 AS "3", p4 AS "4",
-                  p5 AS "5" FROM nested)
-  ON "0", "1", "2", "3", "4", "5" INTO NAME k VALUE pred)"""
+""" + "\nUNION ALL\n".join(
+    f"SELECT CAST({k} AS INTEGER) AS k, rating_id, p{k} AS pred FROM nested" for k in range(6))
 
 
 def _per_k_sql(select_one: str) -> str:
@@ -449,3 +447,6 @@ SELECT c.step, n.method,
 FROM comparison c JOIN names n ON n.step = c.step
 CROSS JOIN (SELECT rmse FROM comparison WHERE step = 1) b
 WHERE c.step >= 2"""
+
+# Restored predictions must equal the hold-out predictions of the live model.
+MODEL_ROUNDTRIP_SQL = HOLDOUT_PREDICTIONS_SQL
