@@ -61,7 +61,7 @@ def archive_stage_dir(spark: SparkSession, listing_path: str) -> str:
     return f"{work_root(spark)}/starlog/archives-{key}"
 
 
-def _read_batches(spark: SparkSession, stage_dir: str) -> DataFrame | None:
+def read_staged_batches(spark: SparkSession, stage_dir: str) -> DataFrame | None:
     attempts = committed_attempts(spark, stage_dir)
     if not attempts:
         return None
@@ -76,7 +76,7 @@ def stage_archives(spark: SparkSession, archives: DataFrame, stage_dir: str) ->
     An archive counts as staged once a committed batch holds its (path,
     modified_at, length).  Running again with no new archive writes nothing.
     """
-    done = _read_batches(spark, stage_dir)
+    done = read_staged_batches(spark, stage_dir)
     todo = archives
     if done is not None:
         todo = archives.join(archive_ids(done).distinct(), ["path", "modified_at", "length"],
@@ -100,7 +100,7 @@ def _staged_archives(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str
     listing = table_path(data_dir, "dataset_archives")
     stage_dir = archive_stage_dir(spark, listing)
     attempts = stage_archives(spark, read_table(spark, data_dir, "dataset_archives"), stage_dir)
-    batches = _read_batches(spark, stage_dir)
+    batches = read_staged_batches(spark, stage_dir)
     # Newest version of each path; if a version was staged twice, its first batch.
     pick = batches.groupBy("path").agg(
         F.max_by(F.struct("modified_at", "length", "_attempt"),
