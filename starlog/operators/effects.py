@@ -64,22 +64,23 @@ def fit_effects(fit_rows: DataFrame, mu: float, lams: Sequence[float],
         raise ValueError(f"at most {MAX_SLOTS} penalties per fit; fit chunks separately")
     cols = [outcome] + [k for _, k in keys]
     base = fit_rows.select(*cols)
+    mu_sql = f"CAST({float(mu)!r} AS DOUBLE)"
     tables: list[DataFrame] = []
     for j, (name, key) in enumerate(keys):
         rows = base
         for (prev_name, prev_key), table in zip(keys[:j], tables):
             rows = _attach(rows, table, prev_key, f"b_{prev_name}")
+        # Per-slot expressions are written as SQL text: one parse per expression
+        # instead of one Column object per operator keeps wide grids cheap to plan.
         sums = []
         for i in range(len(lams)):
-            resid = F.col(outcome) - F.lit(mu)
-            for prev_name, _ in keys[:j]:
-                resid = resid - F.col(f"b_{prev_name}")[i]
-            sums.append(F.sum(resid).alias(f"_s{i}"))
+            resid = f"`{outcome}` - {mu_sql}" + "".join(
+                f" - b_{prev_name}[{i}]" for prev_name, _ in keys[:j])
+            sums.append(F.expr(f"sum({resid}) AS _s{i}"))
         agg = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *sums)
-        table = agg.select(
-            key, "n",
-            F.array(*[F.col(f"_s{i}") / (F.col("n") + F.lit(abs(lam)))
-                      for i, lam in enumerate(lams)]).alias("b"))
+        slots = ", ".join(f"_s{i} / (n + CAST({abs(lam)!r} AS DOUBLE))"
+                          for i, lam in enumerate(lams))
+        table = agg.select(key, "n", F.expr(f"array({slots}) AS b"))
         if materialize is not None:
             table = materialize(name, table)
         tables.append(table)

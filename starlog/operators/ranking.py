@@ -71,9 +71,9 @@ def with_positions(df: DataFrame, order: Sequence[Column], position_col: str = "
     spark = df.sparkSession
     if partitions:
         df = df.repartitionByRange(partitions, *order)
-    cached = df.orderBy(*order).persist()
-    ordered = cached.checkpoint(eager=True)
-    cached.unpersist()
+    # A reliable checkpoint writes each partition once and keeps the partition
+    # layout and the row order inside each partition.
+    ordered = df.orderBy(*order).checkpoint(eager=True)
     with_ids = ordered.withColumns({"_part": F.spark_partition_id(),
                                     "_id": F.monotonically_increasing_id()})
     sizes = sorted((r[0], r[1]) for r in

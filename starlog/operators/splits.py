@@ -7,9 +7,13 @@ Each stratum of n rows gives exactly ceil(n * p) rows: the first ones in the
 order of md5(seed ':' row key), then the row key.  That order depends only on
 values, never on partitioning or executor count.
 
-Finding "the first k rows" per stratum does not sort the table: row counts per
-hash prefix (three hex digits, then four more) narrow each stratum's cut-off to a
-tiny slice, and only that slice is ranked.  Every pass is a partial aggregate.
+Finding "the first k rows" per stratum does not sort the table.  md5 is uniform,
+so the cut-off lies near the fraction k / n of the hash space: one aggregate counts
+the rows below and inside a narrow window there, and only the rows inside are
+ranked.  If a cut-off ever falls outside its window, row counts per hash prefix
+(three hex digits, then four more) narrow it down instead.  Strata sizes and
+quantile breaks come from the value counts of the outcome (a rating scale has few
+values); an outcome with many distinct values falls back to ``percentile``.
 """
 
 from __future__ import annotations
@@ -23,6 +27,31 @@ from pyspark.sql import functions as F
 QUANTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 
+def interpolated_quantiles(value_counts: Sequence[tuple[float, int]],
+                           probs: Sequence[float] = QUANTILES) -> list[float]:
+    """Exact quantiles (linear interpolation between order statistics) from value counts."""
+    values = sorted(value_counts)
+    n = sum(c for _, c in values)
+    out = []
+    for p in probs:
+        pos = (n - 1) * p
+        lower, higher = math.floor(pos), math.ceil(pos)
+        lo_v = _order_stat(values, lower)
+        hi_v = _order_stat(values, higher)
+        out.append(lo_v if lower == higher else
+                   (higher - pos) * lo_v + (pos - lower) * hi_v)
+    return out
+
+
+def _order_stat(values: Sequence[tuple[float, int]], index: int) -> float:
+    seen = 0
+    for v, c in values:
+        seen += c
+        if index < seen:
+            return v
+    return values[-1][0]
+
+
 def strata_breaks(df: DataFrame, outcome: str) -> list[float]:
     """Distinct quantile breaks of the outcome (exact, linear interpolation)."""
     row = df.agg(F.percentile(F.col(outcome), list(QUANTILES)).alias("q")).first()
@@ -31,6 +60,19 @@ def strata_breaks(df: DataFrame, outcome: str) -> list[float]:
     return sorted(set(float(v) for v in row["q"]))
 
 
+MAX_VALUE_COUNTS = 10_000
+
+
+def value_counts(df: DataFrame, outcome: str,
+                 limit: int = MAX_VALUE_COUNTS) -> list[tuple[float, int]] | None:
+    """Counts per distinct non-NULL outcome value, or None if there are more than ``limit``."""
+    rows = (df.where(F.col(outcome).isNotNull()).groupBy(outcome).count()
+            .limit(limit + 1).collect())
+    if len(rows) > limit:
+        return None
+    return [(float(r[0]), int(r[1])) for r in rows]
+
+
 def stratum_of(outcome: Column, breaks: Sequence[float]) -> Column:
     """Stratum index: the number of inner breaks the value lies strictly above."""
     idx = F.lit(0)
@@ -84,28 +126,98 @@ def _cutoffs(df: DataFrame, quotas: dict[int, int]) -> dict[int, tuple[str, str]
     return {r["_stratum"]: (r["_h"], r["_key"]) for r in picks}
 
 
+# Hash digits used to place the cut-off window; 8 hex digits = 32 bits.
+_WINDOW_DIGITS = 8
+_WINDOW_SPACE = 16 ** _WINDOW_DIGITS
+
+
+def _window_cutoffs(df: DataFrame, quotas: dict[int, int],
+                    sizes: dict[int, int]) -> dict[int, tuple[str, str]]:
+    """k-th smallest (hash, key) per stratum, looked for near where it must lie.
+
+    md5 is uniform, so the k-th smallest of n hashes sits close to the fraction
+    k / n of the hash space.  One aggregate counts, per stratum, the rows below a
+    window six standard deviations wide around that point and the rows inside
+    it; a second ranks only the rows inside.  A stratum whose cut-off falls
+    outside its window (practically never) is resolved by the prefix-count search.
+    """
+    wanted = {s: k for s, k in quotas.items() if k > 0}
+    if not wanted:
+        return {}
+    bounds = {}
+    for s, k in wanted.items():
+        n = sizes[s]
+        u = k / n
+        delta = 6 * math.sqrt(u * (1 - u) / n) + 8 / n
+        lo = max(0, math.floor((u - delta) * _WINDOW_SPACE))
+        hi = min(_WINDOW_SPACE, math.ceil((u + delta) * _WINDOW_SPACE))
+        bounds[s] = (f"{lo:0{_WINDOW_DIGITS}x}",
+                     None if hi >= _WINDOW_SPACE else f"{hi:0{_WINDOW_DIGITS}x}")
+    prefix = F.substring("_h", 1, _WINDOW_DIGITS)
+    below = F.lit(False)
+    inside = F.lit(False)
+    for s, (lo, hi) in bounds.items():
+        here = F.col("_stratum") == s
+        below = below | (here & (prefix < F.lit(lo)))
+        upper = F.lit(True) if hi is None else prefix < F.lit(hi)
+        inside = inside | (here & (prefix >= F.lit(lo)) & upper)
+    counts = {r["_stratum"]: (r["below"], r["inside"]) for r in
+              df.groupBy("_stratum").agg(F.count(F.when(below, 1)).alias("below"),
+                                         F.count(F.when(inside, 1)).alias("inside")).collect()}
+    found, missed = {}, {}
+    for s, k in wanted.items():
+        b, w = counts.get(s, (0, 0))
+        if b < k <= b + w:
+            found[s] = k - b
+        else:
+            missed[s] = k
+    cut: dict[int, tuple[str, str]] = {}
+    if found:
+        rank = Window.partitionBy("_stratum").orderBy("_h", "_key")
+        pick = F.element_at(F.create_map(*[x for s, r in found.items()
+                                           for x in (F.lit(s), F.lit(r))]), F.col("_stratum"))
+        rows = (df.where(inside & F.col("_stratum").isin(list(found)))
+                .withColumn("_rn", F.row_number().over(rank))
+                .where(F.col("_rn") == pick).select("_stratum", "_h", "_key").collect())
+        cut.update({r["_stratum"]: (r["_h"], r["_key"]) for r in rows})
+    if missed:
+        cut.update(_cutoffs(df, missed))
+    return cut
+
+
 def sampled_flag(df: DataFrame, p: float, seed: int, outcome: str = "stars",
                  key: str = "rating_id") -> Column:
     """Boolean column: is the row on the sampled (test) side of a stratified split.
 
-    Runs a few small aggregate jobs over ``df`` to find the strata and the
-    per-stratum cut-offs; the returned expression then needs no join.
+    Runs two or three small aggregate jobs over ``df`` (value counts of the
+    outcome, then the cut-off window) and returns an expression that needs no join.
     """
-    breaks = strata_breaks(df, outcome)
-    if not breaks:
-        return F.lit(False)
+    counts = value_counts(df, outcome)
+    if counts is not None:
+        if not counts:
+            return F.lit(False)
+        breaks = sorted(set(interpolated_quantiles(counts)))
+        sizes: dict[int, int] = {}
+        for v, c in counts:
+            s = sum(1 for b in breaks[1:-1] if v > b)
+            sizes[s] = sizes.get(s, 0) + c
+    else:
+        breaks = strata_breaks(df, outcome)
+        sizes = None
     stratum = stratum_of(F.col(outcome), breaks)
-    keyed = df.select(stratum.alias("_stratum"), sort_hash(seed, F.col(key)).alias("_h"),
-                      F.col(key).alias("_key"))
-    sizes = {r["_stratum"]: r["count"] for r in keyed.groupBy("_stratum").count().collect()}
+    keyed = df.where(F.col(outcome).isNotNull()).select(
+        stratum.alias("_stratum"), sort_hash(seed, F.col(key)).alias("_h"),
+        F.col(key).alias("_key"))
+    if sizes is None:
+        sizes = {r["_stratum"]: r["count"] for r in keyed.groupBy("_stratum").count().collect()}
     quotas = {s: int(math.ceil(n * p)) for s, n in sizes.items()}
-    cut = _cutoffs(keyed, quotas)
+    cut = _window_cutoffs(keyed, quotas, sizes)
     h = sort_hash(seed, F.col(key))
     flag = F.lit(False)
     for s, (ch, ck) in cut.items():
         within = (h < F.lit(ch)) | ((h == F.lit(ch)) & (F.col(key) <= F.lit(ck)))
         flag = F.when(stratum == s, within).otherwise(flag)
-    return flag
+    return F.coalesce(flag, F.lit(False))
 
 
 def stratified_split(df: DataFrame, p: float = 0.1, seed: int = 1, outcome: str = "stars",

@@ -57,10 +57,10 @@ def activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effect_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the five unregularised effects, one value per key."""
-    model = RatingStore.from_tables(spark, data_dir).unregularised()
+    model, slot = RatingStore.from_tables(spark, data_dir).unregularised()
     parts = []
     for (name, _), table in zip(model.keys, model.tables):
-        values = table.select(F.col("b")[0].alias("effect"))
+        values = table.select(F.col("b")[slot].alias("effect"))
         parts.append(histogram(values, "effect", EFFECT_BINS[name], subject=name))
     return _union(parts)
 

@@ -33,16 +33,22 @@ def _store(spark: SparkSession, data_dir: str) -> RatingStore:
 
 # -- splits -------------------------------------------------------------------
 
+def _first_split(spark: SparkSession, data_dir: str, p: float = HOLDOUT_FRACTION,
+                 seed: int = HOLDOUT_SEED) -> DataFrame:
+    """Facts with ``sampled`` and ``covered`` for one stratified split and its repair.
+
+    The default split is the hold-out step of the store, written once and shared.
+    """
+    store = _store(spark, data_dir)
+    if (p, seed) == (HOLDOUT_FRACTION, HOLDOUT_SEED):
+        return store.holdout_step().withColumnRenamed("holdout", "covered")
+    return covered_flag(add_sampled(store.facts(), p, seed))
+
+
 def stratified_split(spark: SparkSession, data_dir: str, p: float = HOLDOUT_FRACTION,
                      seed: int = HOLDOUT_SEED) -> DataFrame:
     """Seeded stratified sample of the facts: ``sampled`` marks the test side."""
-    facts = _store(spark, data_dir).facts()
-    return add_sampled(facts, p, seed).select("rating_id", "sampled")
-
-
-def _first_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = _store(spark, data_dir).facts()
-    return covered_flag(add_sampled(facts, HOLDOUT_FRACTION, HOLDOUT_SEED))
+    return _first_split(spark, data_dir, p, seed).select("rating_id", "sampled")
 
 
 def covered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,10 +77,10 @@ def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- unregularised effects ----------------------------------------------------
 
 def _effect(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    model = _store(spark, data_dir).unregularised()
+    model, slot = _store(spark, data_dir).unregularised()
     idx = [n for n, _ in model.keys].index(name)
     key = model.keys[idx][1]
-    return model.tables[idx].select(key, "n", F.col("b")[0].alias("effect"))
+    return model.tables[idx].select(key, "n", F.col("b")[slot].alias("effect"))
 
 
 def item_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +110,8 @@ def week_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regularized_effects(spark: SparkSession, data_dir: str, lam: float = 0.0) -> DataFrame:
     """All five effects on train, each shrunk by ``lam``, as (effect, key, n, value)."""
-    store = _store(spark, data_dir)
-    model = store.unregularised() if lam == 0 else store.regularised(lam)
-    return effects_long(model)
+    model, slot = _store(spark, data_dir).slot_of(lam)
+    return effects_long(model, slot)
 
 
 # -- nested models on validation ---------------------------------------------

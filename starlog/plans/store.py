@@ -78,13 +78,12 @@ class RatingStore:
             *FACT_COLUMNS, *FEATURE_COLUMNS))
 
     def holdout_step(self) -> DataFrame:
-        """Facts with ``holdout``: sampled at 10% (seed 1) and covered by the rest."""
+        """Facts with ``sampled`` (10%, seed 1) and ``holdout`` (sampled and covered)."""
         def build() -> DataFrame:
             facts = self.facts()
             flagged = facts.withColumn(
                 "sampled", sampled_flag(facts, HOLDOUT_FRACTION, HOLDOUT_SEED))
-            return covered_flag(flagged).withColumnRenamed("covered", "holdout") \
-                .drop("sampled")
+            return covered_flag(flagged).withColumnRenamed("covered", "holdout")
         return self.stage("split-holdout", build)
 
     def labelled(self) -> DataFrame:
@@ -122,19 +121,37 @@ class RatingStore:
         return fit_effects(rows, mu, lams,
                            materialize=self._materializer(f"model-{label}-{param_tag(lams)}"))
 
-    def unregularised(self) -> EffectTables:
-        """The five effects fitted on train with penalty 0."""
-        return self.fit(["train"], [0.0], self.train_mean, "train")
-
-    def regularised(self, lam: float) -> EffectTables:
-        return self.fit(["train"], [abs(float(lam))], self.train_mean, "train")
+    def train_fit(self, grid: Sequence[float] = DEFAULT_GRID) -> list[EffectTables]:
+        """Fits on train for penalty 0 and every grid penalty, one array slot each.
+
+        Penalty 0 (the unregularised model) rides along as the first slot, so the
+        plain effects, the nested models and the sweep share one set of five
+        aggregates.
+        """
+        lams = [0.0] + [float(g) for g in grid if float(g) != 0.0]
+        return [self.fit(["train"], chunk, self.train_mean, "train")
+                for chunk in grid_chunks(lams)]
+
+    def slot_of(self, lam: float, grid: Sequence[float] = DEFAULT_GRID
+                ) -> tuple[EffectTables, int]:
+        """The train fit and slot holding one penalty (sign ignored)."""
+        lam = abs(float(lam))
+        if lam == 0.0 or lam in [abs(float(g)) for g in grid]:
+            for model in self.train_fit(grid):
+                if lam in model.lams:
+                    return model, model.lams.index(lam)
+        return self.fit(["train"], [lam], self.train_mean, "train"), 0
+
+    def unregularised(self) -> tuple[EffectTables, int]:
+        """The five effects fitted on train with penalty 0, and their slot."""
+        return self.slot_of(0.0)
 
     def nested_predictions(self) -> DataFrame:
         """Validation facts with ``p0`` .. ``p5``: mu plus the first k unregularised effects."""
-        model = self.unregularised()
+        model, slot = self.unregularised()
         val = self.split_rows("validation").select(*MODEL_COLUMNS)
         joined = attach_effects(val, model)
-        preds = {f"p{k}": prediction(model, 0, k) for k in range(len(model.keys) + 1)}
+        preds = {f"p{k}": prediction(model, slot, k) for k in range(len(model.keys) + 1)}
         return joined.select("rating_id", "stars", *[c.alias(n) for n, c in preds.items()])
 
     def sweep(self, grid: Sequence[float] = DEFAULT_GRID) -> DataFrame:
@@ -142,17 +159,24 @@ class RatingStore:
         def build() -> DataFrame:
             rows = []
             val = self.split_rows("validation").select(*MODEL_COLUMNS)
-            for chunk in grid_chunks(grid):
-                model = self.fit(["train"], chunk, self.train_mean, "train")
+            wanted = [float(g) for g in grid]
+            for model in self.train_fit(grid):
+                slots = [(i, lam) for i, lam in enumerate(model.lams)
+                         if lam in wanted]
+                if not slots:
+                    continue
                 scored = attach_effects(val, model)
+                mu_sql = f"CAST({model.mu!r} AS DOUBLE)"
                 aggs = [F.count(F.lit(1)).alias("_n")]
-                for i in range(len(chunk)):
-                    err = prediction(model, i) - F.col("stars")
-                    aggs += [F.sqrt(F.avg(err * err)).alias(f"r{i}"),
-                             F.count(err).alias(f"c{i}")]
+                for i, _ in slots:
+                    pred = mu_sql + "".join(f" + b_{name}[{i}]" for name, _ in model.keys)
+                    err = f"({pred}) - stars"
+                    aggs += [F.expr(f"sqrt(avg(({err}) * ({err}))) AS r{i}"),
+                             F.expr(f"count({err}) AS c{i}")]
                 res = scored.agg(*aggs).first()
-                for i, lam in enumerate(chunk):
+                for i, lam in slots:
                     rows.append((lam, res[f"r{i}"], res[f"c{i}"], res["_n"] - res[f"c{i}"]))
+            rows.sort(key=lambda r: wanted.index(r[0]))
             return self.spark.createDataFrame(
                 rows, "lam double, rmse double, n_scored bigint, n_unscored bigint")
         return self.stage(f"sweep-{param_tag(grid)}", build)
