@@ -43,6 +43,12 @@ class EffectTables:
     keys: tuple[tuple[str, str], ...]
     tables: list[DataFrame]
 
+    def at_slot(self, slot: int) -> "EffectTables":
+        """The same model reduced to one penalty slot (smaller tables to join)."""
+        tables = [t.select(t.columns[0], "n", F.array(F.col("b")[slot]).alias("b"))
+                  for t in self.tables]
+        return EffectTables(mu=self.mu, lams=[self.lams[slot]], keys=self.keys, tables=tables)
+
 
 def _attach(df: DataFrame, table: DataFrame, key: str, alias: str) -> DataFrame:
     """Left-join one effect table on its key, NULL matching NULL; adds column ``alias``."""

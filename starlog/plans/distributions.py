@@ -103,7 +103,7 @@ def genre_year_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return smooth(points, ["genre"], "x", "y", "genre string").select("genre", "grid", "x", "fit")
 
 
-# -- reference SQL (DuckDB dialect) -------------------------------------------
+# -- DuckDB SQL stating each result, used to check the jobs --------------------
 
 RATING_HISTOGRAM_SQL = f"""WITH {FACTS_CTE}
 SELECT * FROM {histogram_sql('facts', 'stars', width=STAR_BIN_WIDTH)}"""

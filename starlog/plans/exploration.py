@@ -186,7 +186,7 @@ def popularity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("film_id", "n", "rank")
 
 
-# -- reference SQL (DuckDB dialect) -------------------------------------------
+# -- DuckDB SQL stating each result, used to check the jobs --------------------
 
 _W = f"WITH {FACTS_CTE}"
 _GENRES = f"""{_W},

@@ -11,8 +11,8 @@ from starlog.plans.store import RatingStore
 from starlog.sources.facts import FACT_COLUMNS
 from starlog.sources.tables import read_table
 
-# Reference SQL (DuckDB dialect) over the stored tables, shared by the checks of
-# every job that starts from the facts.  WHITE is the Unicode White_Space class.
+# DuckDB SQL over the stored tables, shared by the checks of every job that
+# starts from the facts.  WHITE is the Unicode White_Space class.
 WHITE = (r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
          r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
 TITLE_RX = r"^(.*) \(([0-9 \-]*)\)$"

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from starlog.functions.weeks import nearest_week
 from starlog.functions.titles import with_title_parts
 from starlog.operators.effects import predict
+from starlog.plans.facts import TITLE_RX, WHITE
+from starlog.plans.modelling import FINAL_MODEL_CTE
 from starlog.plans.store import DEFAULT_GRID, TARGET_RMSE, RatingStore
 from starlog.session import work_root
 from starlog.sources.archives import archive_ids, extract_members
@@ -221,10 +223,8 @@ def score_rating_export(spark: SparkSession, data_dir: str,
     return predict(rows, model).select("file_name", "line_no", "stars", "pred")
 
 
-# -- reference SQL (DuckDB dialect) -------------------------------------------
+# -- DuckDB SQL stating each result, used to check the jobs --------------------
 
-from starlog.plans.facts import TITLE_RX, WHITE  # noqa: E402
-from starlog.plans.modelling import _FINAL  # noqa: E402
 
 _PARSED_EXPORT = f"""
 pl AS (
@@ -278,7 +278,7 @@ SELECT coalesce(l.film_id, f.film_id) AS film_id,
        CASE WHEN l.film_id IS NOT NULL THEN l.genres ELSE f.genres END AS genres
 FROM films f FULL JOIN latest l ON f.film_id = l.film_id"""
 
-SCORE_RATING_EXPORT_SQL = f"""WITH {_FINAL}, {_PARSED_EXPORT},
+SCORE_RATING_EXPORT_SQL = f"""WITH {FINAL_MODEL_CTE}, {_PARSED_EXPORT},
 fp AS (
   SELECT film_id, genres, regexp_matches(tt, '{TITLE_RX}') AS m,
          regexp_extract(tt, '{TITLE_RX}', 2) AS yt

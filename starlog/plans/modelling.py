@@ -243,7 +243,7 @@ def restore_and_score(spark: SparkSession, folder: str) -> DataFrame:
     return predict(hold.select(*MODEL_COLUMNS), model).select("rating_id", "pred")
 
 
-# -- reference SQL (DuckDB dialect) over the stored tables ---------------------
+# -- DuckDB SQL stating each result, used to check the jobs --------------------
 
 def _split_cte(source: str, out: str, p: float, seed: int) -> str:
     """CTE ``out``: rows of ``source`` with ``sampled`` from a stratified split."""
@@ -345,7 +345,7 @@ sweep AS (SELECT lam, sqrt(avg((p5 - stars) * (p5 - stars))) AS rmse,
           FROM gscored GROUP BY lam),
 best AS (SELECT lam, rmse FROM sweep WHERE rmse IS NOT NULL ORDER BY rmse, lam LIMIT 1)"""
 
-_FINAL = f"""{_SWEEP},
+FINAL_MODEL_CTE = f"""{_SWEEP},
 devrows AS (SELECT * FROM labelled WHERE split IN ('train', 'validation')),
 holdout AS (SELECT * FROM labelled WHERE split = 'holdout'),
 chosen AS (SELECT lam FROM best),
@@ -413,10 +413,10 @@ REGRESSION_METRICS_SQL = f"""WITH {_TRAIN_FIT}
 
 LAMBDA_SWEEP_SQL = f"WITH {_SWEEP} SELECT lam, rmse, n_scored, n_unscored FROM sweep"
 BEST_LAMBDA_SQL = f"WITH {_SWEEP} SELECT lam, rmse FROM best"
-FINAL_MODEL_SQL = f"WITH {_FINAL} {_effects_long('f')}"
-HOLDOUT_PREDICTIONS_SQL = f"WITH {_FINAL} SELECT rating_id, p5 AS pred FROM hscored"
+FINAL_MODEL_SQL = f"WITH {FINAL_MODEL_CTE} {_effects_long('f')}"
+HOLDOUT_PREDICTIONS_SQL = f"WITH {FINAL_MODEL_CTE} SELECT rating_id, p5 AS pred FROM hscored"
 
-HOLDOUT_REPORT_SQL = f"""WITH {_FINAL}
+HOLDOUT_REPORT_SQL = f"""WITH {FINAL_MODEL_CTE}
 SELECT CAST(0 AS INTEGER) AS step, 'Project objective' AS method,
        CAST({TARGET_RMSE} AS DOUBLE) AS rmse, CAST(NULL AS DOUBLE) AS difference
 UNION ALL

@@ -82,7 +82,7 @@ def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return row.select(F.inline(F.array(*pairs)))
 
 
-# -- reference SQL (DuckDB dialect) -------------------------------------------
+# -- DuckDB SQL stating each result, used to check the jobs --------------------
 
 RATING_LOG_CHECKS_SQL = """
 WITH fl AS (SELECT r.*, f.film_id IS NOT NULL AS known

@@ -149,9 +149,10 @@ class RatingStore:
     def nested_predictions(self) -> DataFrame:
         """Validation facts with ``p0`` .. ``p5``: mu plus the first k unregularised effects."""
         model, slot = self.unregularised()
+        model = model.at_slot(slot)
         val = self.split_rows("validation").select(*MODEL_COLUMNS)
         joined = attach_effects(val, model)
-        preds = {f"p{k}": prediction(model, slot, k) for k in range(len(model.keys) + 1)}
+        preds = {f"p{k}": prediction(model, 0, k) for k in range(len(model.keys) + 1)}
         return joined.select("rating_id", "stars", *[c.alias(n) for n, c in preds.items()])
 
     def sweep(self, grid: Sequence[float] = DEFAULT_GRID) -> DataFrame:

@@ -71,7 +71,7 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_table(spark, table_dir)
 
 
-# -- reference SQL (DuckDB dialect) -------------------------------------------
+# -- DuckDB SQL stating each result, used to check the jobs --------------------
 
 STREAM_DEDUP_LOG_SQL = "SELECT DISTINCT * FROM film_ratings"
 

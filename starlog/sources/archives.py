@@ -12,7 +12,7 @@ from __future__ import annotations
 import io
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -80,10 +80,3 @@ def extract_members(archives: DataFrame, members: dict[str, str] = MEMBERS,
 
 def archive_ids(archives: DataFrame) -> DataFrame:
     return archives.select("path", "modified_at", "length")
-
-
-def latest_versions(staged: DataFrame, id_cols: Sequence[str] = ("path",)) -> DataFrame:
-    """Keep, per archive path, rows of its newest staged version only."""
-    newest = staged.groupBy(*id_cols).agg(F.max("modified_at").alias("_newest"))
-    return staged.join(newest, list(id_cols)) \
-        .where(F.col("modified_at") == F.col("_newest")).drop("_newest")

@@ -1,17 +1,21 @@
 """Incremental refresh of the fact table, run after run.
 
-The table folder holds ``runs/attempt-*`` (the facts each run added) and
-``marks/attempt-*`` (the highest ``loaded_at`` each run consumed).  A run takes log
-rows loaded after the highest recorded mark, builds their facts, keeps only
-rating_ids not in the table yet, and commits the new rows before its mark.  A run
-that dies before its data commits leaves nothing readable; one that dies between
-data and mark is simply repeated — the repeat finds its rows already present and
-adds nothing.  Every run is a merge by rating_id: insert if absent, else keep.
+The table folder holds ``runs/attempt-*`` (the facts each run added, partitioned by
+a 30-day bucket of ``rated_at``) and ``marks/attempt-*`` (the highest ``loaded_at``
+each run consumed).  A run takes log rows loaded after the highest recorded mark,
+builds their facts, and keeps only rating_ids not in the table yet.  A rating_id
+fixes its ``rated_at``, so the check only reads the buckets the new facts fall in
+(partition pruning), not the whole table.  New rows commit before the run's mark.
+A run that dies before its data commits leaves nothing readable; one that dies
+between data and mark is simply repeated — the repeat finds its rows already
+present and adds nothing.  Every run is a merge by rating_id: insert if absent.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlog.sources.facts import FACT_COLUMNS, build_facts
@@ -19,14 +23,35 @@ from starlog.storage import committed_attempts, write_attempt
 
 FACT_SCHEMA = ("rating_id string, user_id bigint, film_id bigint, stars double, "
                "rated_at bigint, title string, genres string")
+RUN_SCHEMA = FACT_SCHEMA + ", rated_bucket bigint"
+BUCKET_SECONDS = 30 * 86400
+
+
+def rated_bucket(rated_at: Column) -> Column:
+    """30-day bucket of the rating time (UTC epoch arithmetic, no time zone)."""
+    return F.floor(rated_at / F.lit(BUCKET_SECONDS)).cast("bigint")
+
+
+def _runs(spark: SparkSession, table_dir: str, buckets: list[int] | None = None
+          ) -> DataFrame | None:
+    parts = []
+    for path in committed_attempts(spark, f"{table_dir}/runs"):
+        # The schema is given: a run that added nothing has no data files.
+        df = spark.read.schema(RUN_SCHEMA).option("basePath", path).parquet(path)
+        if buckets is not None:
+            df = df.where(F.col("rated_bucket").isin(buckets))
+        parts.append(df)
+    if not parts:
+        return None
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def fact_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """All facts merged so far."""
-    runs = committed_attempts(spark, f"{table_dir}/runs")
-    if not runs:
+    runs = _runs(spark, table_dir)
+    if runs is None:
         return spark.createDataFrame([], FACT_SCHEMA)
-    return spark.read.schema(FACT_SCHEMA).parquet(*runs)
+    return runs.select(*FACT_COLUMNS)
 
 
 def high_mark(spark: SparkSession, table_dir: str):
@@ -49,11 +74,17 @@ def refresh_facts(spark: SparkSession, log: DataFrame, films: DataFrame,
     if top is None:
         return 0
     new_rows = new_rows.where(F.col("loaded_at") <= F.lit(top))
-    candidates = build_facts(new_rows, films).select(*FACT_COLUMNS)
-    existing = fact_table(spark, table_dir).select("rating_id")
-    added = candidates.join(existing, "rating_id", "left_anti")
-    path = write_attempt(added, f"{table_dir}/runs")
-    n_added = spark.read.parquet(path).count()
+    candidates = build_facts(new_rows, films).select(*FACT_COLUMNS) \
+        .withColumn("rated_bucket", rated_bucket(F.col("rated_at")))
+    # Buckets span the rating time range in 30-day steps, so this list is small.
+    buckets = [r[0] for r in candidates.select("rated_bucket").distinct().collect()]
+    existing = _runs(spark, table_dir, buckets)
+    added = candidates if existing is None else \
+        candidates.join(existing.select("rated_bucket", "rating_id"),
+                        ["rated_bucket", "rating_id"], "left_anti")
+    path = write_attempt(added.select(*FACT_COLUMNS, "rated_bucket"), f"{table_dir}/runs",
+                         partition_by=["rated_bucket"])
+    n_added = spark.read.schema(RUN_SCHEMA).option("basePath", path).parquet(path).count()
     write_attempt(spark.createDataFrame([(top, n_added)], "high_mark timestamp, added bigint")
                   .coalesce(1), f"{table_dir}/marks")
     return n_added

@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB and compare rows with Spark."""
+"""Comparison helpers: run a job's DuckDB SQL and compare its rows with Spark's."""
 
 from __future__ import annotations
 
@@ -66,7 +66,7 @@ def assert_rows_match(spark_df, sql: str, folder: str, key: list[str] | None = N
     d_names, d_raw = duck_rows(sql, folder)
     assert [n.lower() for n in d_names] == [n.lower() for n in s_names], (d_names, s_names)
     d_rows = [tuple(_norm(v) for v in r) for r in d_raw]
-    assert len(s_rows) == len(d_rows), f"{len(s_rows)} spark rows vs {len(d_rows)} reference"
+    assert len(s_rows) == len(d_rows), f"{len(s_rows)} spark rows vs {len(d_rows)} duckdb"
     idx = [s_names.index(k) for k in key] if key else None
 
     def keyed(rows):
@@ -81,4 +81,4 @@ def assert_rows_match(spark_df, sql: str, folder: str, key: list[str] | None = N
     for a, b in zip(keyed(s_rows), keyed(d_rows)):
         assert len(a) == len(b)
         for x, y, name in zip(a, b, s_names):
-            assert _close(x, y, tol), f"column {name}: spark {x!r} vs reference {y!r}\n{a}\n{b}"
+            assert _close(x, y, tol), f"column {name}: spark {x!r} vs duckdb {y!r}\n{a}\n{b}"

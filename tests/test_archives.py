@@ -12,6 +12,7 @@ from starlog.plans import ingestion
 from starlog.sources.archives import extract_members
 from starlog.storage import committed_attempts
 
+# Dump contents made up for the test, with a deliberately bad line and a truncated zip.
 RATINGS = "1::10::4::946771200\n2::10::3.5::946771300\r\nbad line\n\n3::20::NA::946771400\n"
 MOVIES = "10::Ten (1999)::A|B\n20:: Twenty, The (2001) ::\n30::short\n"
 

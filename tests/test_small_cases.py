@@ -72,6 +72,7 @@ def test_nearest_week_ignores_session_time_zone(spark):
     assert got == dict(WEEKS)
 
 
+# Export lines made up for the test, including deliberately malformed ones.
 RATING_LINES = [
     ("1::2::4::946771200", (1, 2, 4.0, 946771200)),
     ("1::2::4.0::946771200\r", (1, 2, 4.0, 946771200)),
@@ -104,6 +105,7 @@ def test_rating_line_parsing(spark):
 
 
 def test_catalogue_dump_lines_keep_title_as_written(spark):
+    # Catalogue lines made up for the test; some are deliberately malformed.
     lines = ['1::"Quoted" Start: Part 2 (1999)::A|B', "2::Café, Le (2001)::C", "3::short",
              "4::\tPadded (1990) ::", "x5::Bad id (2000)::D", "6::Ok (2000)::E\r"]
     df = spark.createDataFrame([("d", i + 1, s) for i, s in enumerate(lines)],
@@ -119,6 +121,7 @@ def test_catalogue_dump_lines_keep_title_as_written(spark):
 
 
 def test_catalogue_correction_lines(spark):
+    # Correction lines made up for the test; some are deliberately malformed.
     lines = ["﻿7::Seven (1999)", "# comment", "", "8::Eight (2000)::", "9::Nine::A::x",
              "10x::Ten::B", "11::Eleven (2001)::C|D\r"]
     df = spark.createDataFrame([("c", i + 1, s) for i, s in enumerate(lines)],

@@ -18,7 +18,7 @@ T0 = dt.datetime(2001, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _log_rows():
-    """A small log with redeliveries, re-ratings, late rows, NULLs and bad stars."""
+    """A small log made up for the test: redeliveries, re-ratings, late rows, NULLs, bad stars."""
     rows = []
     for i in range(60):
         loaded = T0 + dt.timedelta(hours=i)
@@ -147,6 +147,10 @@ def test_refresh_rerun_after_failed_mark_adds_no_duplicates(spark):
     table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/facts"
     from starlog.storage import write_attempt
     # A run that committed its rows but died before recording its mark.
-    write_attempt(build_facts(log, films).select(*FACT_COLUMNS), f"{table}/runs")
+    from starlog.streaming.refresh import rated_bucket
+    from pyspark.sql import functions as F
+    write_attempt(build_facts(log, films).select(*FACT_COLUMNS)
+                  .withColumn("rated_bucket", rated_bucket(F.col("rated_at"))),
+                  f"{table}/runs", partition_by=["rated_bucket"])
     assert refresh_facts(spark, log, films, table) == 0
     assert fact_table(spark, table).count() == build_facts(log, films).count()
