@@ -82,8 +82,13 @@ def refresh_facts(spark: SparkSession, log: DataFrame, films: DataFrame,
     added = candidates if existing is None else \
         candidates.join(existing.select("rated_bucket", "rating_id"),
                         ["rated_bucket", "rating_id"], "left_anti")
-    path = write_attempt(added.select(*FACT_COLUMNS, "rated_bucket"), f"{table_dir}/runs",
-                         partition_by=["rated_bucket"])
+    # Range-partition on (bucket, key) before the partitioned write: each task
+    # holds a contiguous slice of buckets, so a run writes about one file per task
+    # plus one per bucket boundary instead of one per task and bucket, and a
+    # crowded bucket is still split across tasks by rating_id.
+    path = write_attempt(added.select(*FACT_COLUMNS, "rated_bucket")
+                         .repartitionByRange("rated_bucket", "rating_id"),
+                         f"{table_dir}/runs", partition_by=["rated_bucket"])
     n_added = spark.read.schema(RUN_SCHEMA).option("basePath", path).parquet(path).count()
     write_attempt(spark.createDataFrame([(top, n_added)], "high_mark timestamp, added bigint")
                   .coalesce(1), f"{table_dir}/marks")
