@@ -62,7 +62,7 @@ def top_by_count(df: DataFrame, k: int, count_col: str = "n",
 
 def with_positions(df: DataFrame, order: Sequence[Column], position_col: str = "position",
                    partitions: int | None = None) -> DataFrame:
-    """Add unique positions 1, 2, ... in the given total order, without a global window.
+    """Add unique positions 1, 2, ... (bigint) in the given total order, without a global window.
 
     The rows are range-partitioned and sorted, checkpointed so the partition
     layout is fixed, and numbered as the partition's offset plus the row's place
@@ -87,6 +87,6 @@ def with_positions(df: DataFrame, order: Sequence[Column], position_col: str = "
     # row's index within the partition in the lower 33 bits.
     local_index = F.col("_id") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     result = (with_ids.join(F.broadcast(offset_df), "_part")
-              .withColumn(position_col, (F.col("_offset") + local_index + 1).cast("int"))
+              .withColumn(position_col, F.col("_offset") + local_index + 1)
               .drop("_part", "_id", "_offset"))
     return result

@@ -13,7 +13,8 @@ the rows below and inside a narrow window there, and only the rows inside are
 ranked.  If a cut-off ever falls outside its window, row counts per hash prefix
 (three hex digits, then four more) narrow it down instead.  Strata sizes and
 quantile breaks come from the value counts of the outcome (a rating scale has few
-values); an outcome with many distinct values falls back to ``percentile``.
+values); an outcome with many distinct values falls back to numbering the sorted
+values, which is exact and spreads over the cluster.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlog.operators.ranking import with_positions
+
 QUANTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 
@@ -52,12 +55,31 @@ def _order_stat(values: Sequence[tuple[float, int]], index: int) -> float:
     return values[-1][0]
 
 
-def strata_breaks(df: DataFrame, outcome: str) -> list[float]:
-    """Distinct quantile breaks of the outcome (exact, linear interpolation)."""
-    row = df.agg(F.percentile(F.col(outcome), list(QUANTILES)).alias("q")).first()
-    if row is None or row["q"] is None:
+def strata_breaks(df: DataFrame, outcome: str, key: str) -> list[float]:
+    """Distinct quantile breaks of the outcome (exact, linear interpolation).
+
+    For outcomes with too many distinct values to count one by one: the values are
+    range-partitioned and numbered in (value, key) order, so no task holds all of
+    them and a value shared by many rows still spreads over many partitions.  Only
+    the order statistics the quantiles interpolate between reach the driver.
+    """
+    values = df.where(F.col(outcome).isNotNull()).select(
+        F.col(outcome).cast("double").alias("_v"), F.col(key).alias("_key"))
+    n = values.count()
+    if n == 0:
         return []
-    return sorted(set(float(v) for v in row["q"]))
+    wanted = sorted({i for p in QUANTILES
+                     for i in (math.floor((n - 1) * p), math.ceil((n - 1) * p))})
+    numbered = with_positions(values, [F.asc("_v"), F.asc("_key")], "_pos")
+    stats = {int(r["_pos"]) - 1: float(r["_v"]) for r in
+             numbered.where(F.col("_pos").isin([i + 1 for i in wanted])).collect()}
+    out = []
+    for p in QUANTILES:
+        pos = (n - 1) * p
+        lower, higher = math.floor(pos), math.ceil(pos)
+        out.append(stats[lower] if lower == higher else
+                   (higher - pos) * stats[lower] + (pos - lower) * stats[higher])
+    return sorted(set(out))
 
 
 MAX_VALUE_COUNTS = 10_000
@@ -202,7 +224,7 @@ def sampled_flag(df: DataFrame, p: float, seed: int, outcome: str = "stars",
             s = sum(1 for b in breaks[1:-1] if v > b)
             sizes[s] = sizes.get(s, 0) + c
     else:
-        breaks = strata_breaks(df, outcome)
+        breaks = strata_breaks(df, outcome, key)
         sizes = None
     stratum = stratum_of(F.col(outcome), breaks)
     keyed = df.where(F.col(outcome).isNotNull()).select(

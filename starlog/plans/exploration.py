@@ -122,7 +122,7 @@ def ranked_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single genres by number of ratings, most first, with unique positions."""
     g = _genre_sums(spark, data_dir).select("genre", "n")
     return with_positions(g, [F.desc("n"), F.asc_nulls_last("genre")]) \
-        .select("genre", "n", "position")
+        .select("genre", "n", F.col("position").cast("int").alias("position"))
 
 
 def genre_combo_stats(spark: SparkSession, data_dir: str, min_share: float = MIN_SHARE
@@ -137,14 +137,15 @@ def genre_combo_stats(spark: SparkSession, data_dir: str, min_share: float = MIN
     kept = kept.withColumns({"lower": F.col("mean_stars") - 2 * F.col("se"),
                              "upper": F.col("mean_stars") + 2 * F.col("se")})
     return with_positions(kept, [F.asc("mean_stars"), F.asc_nulls_last("genres")]) \
-        .select("genres", "n", "mean_stars", "se", "lower", "upper", "position")
+        .select("genres", "n", "mean_stars", "se", "lower", "upper",
+                F.col("position").cast("int").alias("position"))
 
 
 def order_by_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every genre string's position by ascending mean stars."""
     stats = _facts(spark, data_dir).groupBy("genres").agg(F.avg("stars").alias("mean_stars"))
     return with_positions(stats, [F.asc("mean_stars"), F.asc_nulls_last("genres")]) \
-        .select("genres", "mean_stars", "position")
+        .select("genres", "mean_stars", F.col("position").cast("int").alias("position"))
 
 
 def rating_shares(spark: SparkSession, data_dir: str) -> DataFrame:

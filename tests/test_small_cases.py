@@ -11,7 +11,8 @@ from starlog.operators.effects import fit_effects, predict
 from starlog.operators.evaluation import regression_metrics, strict_rmse
 from starlog.operators.histogram import histogram
 from starlog.operators.ranking import rank_by_count, top_by_count, with_positions
-from starlog.operators.splits import covered_flag
+from starlog.operators.splits import (QUANTILES, covered_flag, interpolated_quantiles,
+                                      strata_breaks)
 from starlog.sources.text_lines import parse_catalogue_lines, parse_item_lines, parse_rating_lines
 
 TITLES = [
@@ -241,3 +242,20 @@ def test_histogram_of_one_value(spark):
     df = spark.createDataFrame([(2.0,), (2.0,)], "x double")
     got = histogram(df, "x", bins=30).collect()
     assert sum(r["n"] for r in got) == 2
+
+
+def test_strata_breaks_for_many_values_match_linear_quantiles(spark):
+    import numpy as np
+    # Made-up outcomes: many distinct values, one value on a third of the rows, NULLs.
+    values = [round((i * 7919) % 1000 / 7.0, 3) for i in range(600)] + [42.0] * 300
+    rows = [(f"r{i:04d}", v) for i, v in enumerate(values)] + [("n1", None), ("n2", None)]
+    df = spark.createDataFrame(rows, "rating_id string, stars double").repartition(3)
+    got = strata_breaks(df, "stars", "rating_id")
+    want = sorted(set(float(q) for q in np.quantile(np.array(values), QUANTILES)))
+    assert got == pytest.approx(want, abs=1e-9)
+    counts = {}
+    for v in values:
+        counts[v] = counts.get(v, 0) + 1
+    assert got == pytest.approx(sorted(set(interpolated_quantiles(list(counts.items())))),
+                                abs=1e-9)
+    assert strata_breaks(df.where(F.lit(False)), "stars", "rating_id") == []
