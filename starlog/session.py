@@ -10,13 +10,18 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution (runtime broadcast
-# conversion and skew-join splitting matter for the hot film), UTC session time.
+# conversion and skew-join splitting matter for the hot film), UTC session time,
+# and streaming state in RocksDB on local disk with changelog checkpoints, so the
+# per-(user, film) state of the streaming jobs need not fit in executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -67,6 +67,23 @@ def log_folder():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@pytest.fixture(params=["memory", "rocksdb"])
+def state_store(request, spark):
+    """Run a stateful job with the default in-memory state store and with RocksDB."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    if request.param == "rocksdb":
+        spark.conf.set(key, ROCKSDB)
+    yield request.param
+    if before is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, before)
+
+
 def _stream(spark, folder):
     return spark.readStream.schema(FILM_RATINGS).parquet(folder)
 
@@ -96,7 +113,7 @@ def test_dedup_log(spark, log_folder):
     assert got == want
 
 
-def test_latest_ratings(spark, log_folder):
+def test_latest_ratings(spark, log_folder, state_store):
     rows, out = _run_in_two_deliveries(spark, log_folder, streams.latest_ratings_to)
     valid = [r for r in rows if r[1] is not None and r[2] in
              (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)]
@@ -109,7 +126,7 @@ def test_latest_ratings(spark, log_folder):
     assert got == {k: (v[2], v[3]) for k, v in best.items()}
 
 
-def test_weekly_activity(spark, log_folder):
+def test_weekly_activity(spark, log_folder, state_store):
     rows, out = _run_in_two_deliveries(spark, log_folder, streams.weekly_activity_to)
     df = pd.DataFrame(rows, columns=COLS)
     df = df[df.film_id.notna() & df.stars.isin([0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0,
