@@ -220,6 +220,28 @@ def relative_improvement(spark: SparkSession, data_dir: str, target: float = TAR
     return spark.createDataFrame(out, "step int, method string, gain double")
 
 
+def comparison_table(spark: SparkSession, data_dir: str, target: float = TARGET_RMSE,
+                     grid=DEFAULT_GRID, digits: int = 6) -> DataFrame:
+    """The model comparison as a printed results table.
+
+    RMSE and difference are rounded half to even to ``digits`` places and written
+    in fixed notation; the gain over the simple average is a percentage with two
+    decimals.  Missing values stay NULL rather than becoming text.
+    """
+    comparison = model_comparison(spark, data_dir, target, grid)
+    gains = relative_improvement(spark, data_dir, target, grid).select("step", "gain")
+    fixed = f"%.{digits}f"
+
+    def text(value, fmt: str):
+        return F.when(value.isNotNull(), F.format_string(fmt, value))
+
+    return comparison.join(gains, "step", "left").select(
+        "step", "method",
+        text(F.bround("rmse", digits), fixed).alias("rmse"),
+        text(F.bround("difference", digits), fixed).alias("difference"),
+        text(F.bround(F.col("gain") * 100, 2), "%.2f%%").alias("improvement"))
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID) -> DataFrame:
     """Save the final model with its split, restore it in a fresh session, score hold-out.
 
@@ -453,5 +475,14 @@ FROM comparison c JOIN names n ON n.step = c.step
 CROSS JOIN (SELECT rmse FROM comparison WHERE step = 1) b
 WHERE c.step >= 2"""
 
+COMPARISON_TABLE_SQL = f"""
+SELECT m.step, m.method,
+       CASE WHEN m.rmse IS NOT NULL THEN printf('%.6f', round_even(m.rmse, 6)) END AS rmse,
+       CASE WHEN m.difference IS NOT NULL
+            THEN printf('%.6f', round_even(m.difference, 6)) END AS difference,
+       CASE WHEN g.gain IS NOT NULL
+            THEN printf('%.2f%%', round_even(g.gain * 100, 2)) END AS improvement
+FROM ({MODEL_COMPARISON_SQL}) m LEFT JOIN ({RELATIVE_IMPROVEMENT_SQL}) g ON g.step = m.step"""
+
 # Restored predictions must equal the hold-out predictions of the live model.
 MODEL_ROUNDTRIP_SQL = HOLDOUT_PREDICTIONS_SQL
