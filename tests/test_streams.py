@@ -98,11 +98,17 @@ def _run_in_two_deliveries(spark, log_folder, job_fn):
     _write_parts(later, rows[half:], 3)
     for name in sorted(os.listdir(later)):
         os.replace(os.path.join(later, name), os.path.join(log_folder, "late-" + name))
-    return rows, job_fn(spark, _stream(spark, log_folder), job)   # resume
+    out = job_fn(spark, _stream(spark, log_folder), job)         # resume
+    return rows, out, job
+
+
+def _uses_rocksdb(job):
+    """Whether a job's streaming state was kept in RocksDB (it leaves SST folders)."""
+    return any("SSTs" in dirs for _, dirs, _ in os.walk(os.path.join(job, "checkpoint")))
 
 
 def test_dedup_log(spark, log_folder):
-    rows, out = _run_in_two_deliveries(spark, log_folder, streams.dedup_log_to)
+    rows, out, _ = _run_in_two_deliveries(spark, log_folder, streams.dedup_log_to)
     def key(r):
         return tuple((v is None, v if v is not None else 0) for v in r)
     def naive(r):
@@ -114,7 +120,8 @@ def test_dedup_log(spark, log_folder):
 
 
 def test_latest_ratings(spark, log_folder, state_store):
-    rows, out = _run_in_two_deliveries(spark, log_folder, streams.latest_ratings_to)
+    rows, out, job = _run_in_two_deliveries(spark, log_folder, streams.latest_ratings_to)
+    assert _uses_rocksdb(job) == (state_store == "rocksdb")
     valid = [r for r in rows if r[1] is not None and r[2] in
              (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)]
     best = {}
@@ -127,7 +134,8 @@ def test_latest_ratings(spark, log_folder, state_store):
 
 
 def test_weekly_activity(spark, log_folder, state_store):
-    rows, out = _run_in_two_deliveries(spark, log_folder, streams.weekly_activity_to)
+    rows, out, job = _run_in_two_deliveries(spark, log_folder, streams.weekly_activity_to)
+    assert _uses_rocksdb(job) == (state_store == "rocksdb")
     df = pd.DataFrame(rows, columns=COLS)
     df = df[df.film_id.notna() & df.stars.isin([0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0,
                                                 4.5, 5.0])]
