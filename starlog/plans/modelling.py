@@ -208,16 +208,20 @@ def model_comparison(spark: SparkSession, data_dir: str, target: float = TARGET_
     return spark.createDataFrame(rows, "step int, method string, rmse double, difference double")
 
 
+def _gains(rows: list[tuple]) -> dict[int, float | None]:
+    """Each fitted model's RMSE gain over the simple average (step 1), by step."""
+    base = rows[1][2]
+    return {step: None if base in (None, 0) or r is None else (base - r) / base
+            for step, _, r, _ in rows[2:]}
+
+
 def relative_improvement(spark: SparkSession, data_dir: str, target: float = TARGET_RMSE,
                          grid=DEFAULT_GRID) -> DataFrame:
     """Each model's RMSE gain over the simple average, as a fraction."""
     rows = _comparison_rows(_store(spark, data_dir), target, grid)
-    base = rows[1][2]
-    out = []
-    for step, method, r, _ in rows[2:]:
-        gain = None if base in (None, 0) or r is None else (base - r) / base
-        out.append((step, method, gain))
-    return spark.createDataFrame(out, "step int, method string, gain double")
+    gains = _gains(rows)
+    return spark.createDataFrame([(step, method, gains[step]) for step, method, _, _ in rows[2:]],
+                                 "step int, method string, gain double")
 
 
 def comparison_table(spark: SparkSession, data_dir: str, target: float = TARGET_RMSE,
@@ -228,14 +232,17 @@ def comparison_table(spark: SparkSession, data_dir: str, target: float = TARGET_
     in fixed notation; the gain over the simple average is a percentage with two
     decimals.  Missing values stay NULL rather than becoming text.
     """
-    comparison = model_comparison(spark, data_dir, target, grid)
-    gains = relative_improvement(spark, data_dir, target, grid).select("step", "gain")
+    rows = _comparison_rows(_store(spark, data_dir), target, grid)
+    gains = _gains(rows)
+    table = spark.createDataFrame(
+        [(step, method, r, d, gains.get(step)) for step, method, r, d in rows],
+        "step int, method string, rmse double, difference double, gain double")
     fixed = f"%.{digits}f"
 
     def text(value, fmt: str):
         return F.when(value.isNotNull(), F.format_string(fmt, value))
 
-    return comparison.join(gains, "step", "left").select(
+    return table.select(
         "step", "method",
         text(F.bround("rmse", digits), fixed).alias("rmse"),
         text(F.bround("difference", digits), fixed).alias("difference"),
