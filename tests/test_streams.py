@@ -179,3 +179,32 @@ def test_refresh_rerun_after_failed_mark_adds_no_duplicates(spark):
                   f"{table}/runs", partition_by=["rated_bucket"])
     assert refresh_facts(spark, log, films, table) == 0
     assert fact_table(spark, table).count() == build_facts(log, films).count()
+
+
+def test_refresh_run_writes_about_one_file_per_task(spark):
+    # A made-up log spread over 40 thirty-day buckets, read from several partitions.
+    day = 86400
+    rows = [(u, 100 + u % 3, 4.0, 1_000_000_000 + (i * 30 * day) + u, T0, "web")
+            for i in range(40) for u in range(25)]
+    log = spark.createDataFrame(rows, FILM_RATINGS).repartition(6)
+    films = spark.createDataFrame([(100, "A (1999)", "X")],
+                                  "film_id bigint, title string, genres string")
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/facts"
+    # Keep every shuffle at its full task count, as it would be on large input.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        assert refresh_facts(spark, log, films, table) == len(rows)
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    files = [f for _, _, names in os.walk(os.path.join(table, "runs"))
+             for f in names if f.endswith(".parquet")]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = {r[3] // (30 * day) for r in rows}
+    # Range partitioning gives each task a contiguous run of buckets: at most one
+    # file per task plus one per bucket boundary, never one per task and bucket.
+    assert len(files) <= tasks + len(buckets)
