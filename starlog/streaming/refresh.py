@@ -77,7 +77,11 @@ def refresh_facts(spark: SparkSession, log: DataFrame, films: DataFrame,
     candidates = build_facts(new_rows, films).select(*FACT_COLUMNS) \
         .withColumn("rated_bucket", rated_bucket(F.col("rated_at")))
     # Buckets span the rating time range in 30-day steps, so this list is small.
-    buckets = [r[0] for r in candidates.select("rated_bucket").distinct().collect()]
+    # They come from one narrow scan of the new log rows, not from the candidate
+    # facts (which would be built twice); log rows that are not facts can only
+    # add a few buckets to the existence check.
+    buckets = [r[0] for r in new_rows.select(rated_bucket(F.col("rated_at")).alias("b"))
+               .distinct().collect() if r[0] is not None]
     existing = _runs(spark, table_dir, buckets)
     added = candidates if existing is None else \
         candidates.join(existing.select("rated_bucket", "rating_id"),
