@@ -27,7 +27,7 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
          r"|\s+(?!\S)|\s+")
 BUCKETS = 1 << 14
 # Words that are encoded beforehand and sent to all executors: so many, of so many bytes.
-SHARED_WORDS, SHARED_BYTES = 1 << 18, 64
+SHARED_WORDS, SHARED_BYTES = 1 << 19, 64
 # A task forgets its own words after so many, which bounds its memory.
 TASK_WORDS = 1 << 19
 
@@ -114,6 +114,12 @@ class _Words(dict):
         return self[word]
 
 
+def _flat(ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes of lists of token ids, and all their ids in a row."""
+    return (ids.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64),
+            ids.flatten().to_numpy(zero_copy_only=False).astype(np.int32))
+
+
 def frequent_words(df: DataFrame, text: str) -> DataFrame:
     """The commonest words (``word``) of all texts, at most SHARED_WORDS."""
     words = df.select(F.explode(F.regexp_extract_all(text, F.lit(SPLIT), F.lit(0))).alias("word"))
@@ -136,7 +142,7 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text",
     known = shared.repartition(4 * parallel).select(
         "word", merged(F.col("word"), ranks).alias("ids")).toArrow()
     words = df.sparkSession.sparkContext.broadcast(known["word"].to_pylist())
-    codes = df.sparkSession.sparkContext.broadcast(known["ids"].to_pylist())
+    codes = df.sparkSession.sparkContext.broadcast(_flat(known["ids"].combine_chunks()))
     pattern = SPLIT
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,34 +152,45 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text",
             size = max(1, (16 << 20) * len(batch) // max(batch.column("_text").nbytes, 1))
             for first in range(0, len(batch), size):
                 part = batch.slice(first, size)
-                refs, new, fresh = [], [], []
-                for value in part.column("_text"):
+                refs, sizes, new, fresh = [], [0], [], []
+                for value in part.column("_text").to_pylist():
                     fresh.append(len(numbers) > len(words.value) + TASK_WORDS)
                     if fresh[-1]:
                         numbers = _Words(words.value)
-                    found = split(value.as_py() or "")
-                    refs.append(np.fromiter(map(numbers.__getitem__, found), np.int32, len(found)))
+                    refs += map(numbers.__getitem__, split(value or ""))
+                    sizes.append(len(refs))
                     new.append(numbers.new)
                     numbers.new = []
+                refs = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()),
+                                                pa.array(np.array(refs, dtype=np.int32)))
                 yield pa.RecordBatch.from_arrays(
-                    [*[part.column(c) for c in kept], pa.array(refs, pa.list_(pa.int32())),
+                    [*[part.column(c) for c in kept], refs,
                      pa.array(new, pa.list_(pa.string())), pa.array(fresh)],
                     [*kept, "_refs", "_new", "_fresh"])
 
     def resolved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Numbers of words to tokens.  Rows come in the order in which they were numbered."""
-        table = list(codes.value)
+        sizes, values = codes.value
         for batch in batches:
-            ids = []
-            for refs, new, fresh in zip(batch.column("_refs"), batch.column("_codes"),
-                                        batch.column("_fresh")):
-                if fresh.as_py():
-                    table = list(codes.value)
-                table.extend(new.as_py())
-                ids.append([i for r in refs.values.to_numpy() for i in table[r]])
-            yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in kept], pa.array(ids, pa.list_(pa.int32()))],
-                [*kept, "ids"])
+            fresh = batch.column("_fresh").to_numpy(zero_copy_only=False).astype(bool)
+            edges = [0, *(int(i) for i in np.flatnonzero(fresh) if i), len(batch)]
+            for first, last in zip(edges, edges[1:]):
+                part = batch.slice(first, last - first)
+                if last > first and fresh[first]:
+                    sizes, values = codes.value
+                new_sizes, new_values = _flat(part.column("_codes").flatten())
+                sizes = np.concatenate([sizes, new_sizes])
+                values = np.concatenate([values, new_values])
+                refs = part.column("_refs")
+                bounds = np.concatenate([[0], np.cumsum(refs.value_lengths().to_numpy())])
+                at = refs.flatten().to_numpy()
+                # Each word's tokens are copied from where they begin in ``values``.
+                ends = np.concatenate([[0], np.cumsum(sizes[at])])
+                shift = (np.cumsum(sizes) - sizes)[at] - ends[:-1]
+                ids = values[np.repeat(shift, sizes[at]) + np.arange(ends[-1])]
+                yield pa.RecordBatch.from_arrays(
+                    [*[part.column(c) for c in kept], pa.ListArray.from_arrays(
+                        pa.array(ends[bounds].astype(np.int32)), pa.array(ids))], [*kept, "ids"])
 
     rows = df.select(*kept, F.col(text).alias("_text")).mapInArrow(
         numbered, f"{columns}, _refs array<int>, _new array<string>, _fresh boolean")
