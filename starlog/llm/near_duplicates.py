@@ -96,18 +96,21 @@ def weighted_draws(shingles: np.ndarray, weights: np.ndarray, draws: int = BANDS
     out = np.zeros(draws, dtype=np.uint64)
     shift = np.uint64(64 - TABLE.bit_length() + 1)
     mask = np.uint64(TABLE - 1)
-    for k in range(draws):
-        h = shingles * np.uint64(2 * (k + 1) * 0x9E3779B1 + 1)
+    # As many draws at a time as keep the arrays small, for any length of text.
+    several = max(1, (1 << 15) // len(shingles))
+    for first in range(0, draws, several):
+        k = np.arange(first, min(first + several, draws), dtype=np.uint64)[:, None]
+        h = shingles * (np.uint64(2 * 0x9E3779B1) * (k + np.uint64(1)) + np.uint64(1))
         h ^= h >> np.uint64(29)
         h *= np.uint64(0xBF58476D1CE4E5B9)
         r = r_table[h >> shift]
         beta = beta_table[(h >> np.uint64(20)) & mask]
         step = np.floor(log_weight / r + beta)
         value = c_table[(h >> np.uint64(35)) & mask] - r * (step - beta + 1)
-        # Shingles dealt the same variates tie; the smallest hash wins in every document.
-        first = np.flatnonzero(value == value.min())
-        at = first[np.argmin(h[first])] if len(first) > 1 else first[0]
-        out[k] = shingles[at] ^ np.uint64(int(step[at]) & 0xFFFFFFFF)
+        # Shingles dealt the same variates tie; the smallest one wins in every document.
+        at = value.argmin(axis=1)
+        chosen = step[np.arange(len(k)), at].astype(np.int64).astype(np.uint64)
+        out[first:first + several] = shingles[at] ^ chosen
     return mix(out)
 
 

@@ -70,14 +70,15 @@ def _spans(text: Column, found: Column, rule: Rule) -> Column:
 
 
 def scan(df: DataFrame, text: str, rules: tuple[Rule, ...]) -> DataFrame:
-    """Replace the text by ``spans``: leftmost, non-overlapping matches of each rule."""
-    kept = [c for c in df.columns if c != text]
-    found = df.select("*", *[F.regexp_extract_all(text, F.lit(r.pattern), F.lit(0))
-                             .alias(f"_found{i}") for i, r in enumerate(rules)])
+    """Replace the text by ``spans``: leftmost, non-overlapping matches of the rules whose
+    versions are in the column ``rules``."""
+    asked = [F.array_contains("rules", r.version) for r in rules]
+    found = df.select("*", *[F.when(due, F.regexp_extract_all(text, F.lit(r.pattern), F.lit(0)))
+                             .alias(f"_found{i}") for i, (r, due) in enumerate(zip(rules, asked))])
     none = F.array().cast(SPANS)
     spans = [F.when(F.size(f"_found{i}") > 0, _spans(F.col(text), F.col(f"_found{i}"), r))
              .otherwise(none) for i, r in enumerate(rules)]
-    return found.select(*kept, F.concat(*spans).alias("spans"))
+    return found.select(*[c for c in df.columns if c != text], F.concat(*spans).alias("spans"))
 
 
 def _ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -96,30 +97,24 @@ def find_secrets(df: DataFrame, text: str, ledger_dir: str,
     """
     spark = df.sparkSession
     df = df.drop("spans").withColumn("_blob", F.sha2(F.coalesce(text, F.lit("")), 256))
-    copies = df.select("_blob", F.coalesce(text, F.lit("")).alias("_text"))
-    ledger = _ledger(spark, ledger_dir)
-    scanned_before = {v for (v,) in ledger.select(F.explode("rules")).distinct().collect()}
-    # Rules that no content was scanned for yet share one pass; each other rule looks only
-    # for the contents that it lacks.
-    new = tuple(r for r in rules if r.version not in scanned_before)
-    for group in [new, *[(r,) for r in rules if r.version in scanned_before]]:
-        if not group:
-            continue
-        fresh = copies
-        if group is not new:
-            seen = ledger.where(F.array_contains("rules", group[0].version))
-            fresh = copies.join(seen.select(F.col("blob").alias("_blob")), "_blob", "left_anti")
-        write_attempt(scan(fresh.dropDuplicates(["_blob"]), "_text", group).select(
-            F.col("_blob").alias("blob"),
-            F.array(*[F.lit(r.version) for r in group]).alias("rules"), "spans"), ledger_dir)
-    order = F.array(*[F.lit(r.kind) for r in rules])
     current = F.array(*[F.lit(r.version) for r in rules])
+    fresh = df.select("_blob", F.coalesce(text, F.lit("")).alias("_text"), current.alias("rules"))
+    if committed_attempts(spark, ledger_dir):
+        done = (_ledger(spark, ledger_dir).select("blob", F.explode("rules").alias("rule"))
+                .groupBy("blob").agg(F.collect_set("rule").alias("_done")))
+        fresh = fresh.join(done, F.col("_blob") == F.col("blob"), "left").select(
+            "_blob", "_text", F.array_except("rules", F.coalesce("_done", F.array()))
+            .alias("rules")).where(F.size("rules") > 0)
+    write_attempt(scan(fresh.dropDuplicates(["_blob"]), "_text", rules)
+                  .withColumnRenamed("_blob", "blob"), ledger_dir)
+    order = F.array(*[F.lit(r.kind) for r in rules])
     # Old versions of a rule stay in the ledger; their spans are left out by the version,
     # which starts with the span's kind.
     hits = (_ledger(spark, ledger_dir).where(F.size("spans") > 0)
             .select(F.col("blob").alias("_blob"), F.array_intersect("rules", current).alias("_now"),
                     F.explode("spans").alias("_span"))
-            .where(F.exists("_now", lambda v: v.startswith(F.concat(F.col("_span.kind"), F.lit("-"))))))
+            .where(F.exists("_now", lambda v: v.startswith(
+                F.concat(F.col("_span.kind"), F.lit("-"))))))
     # Two runs at the same time may scan a content twice; the set has its spans once.
     hits = hits.groupBy("_blob").agg(F.collect_set(F.struct(
         F.col("_span.start").alias("start"),
