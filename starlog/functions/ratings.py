@@ -23,8 +23,8 @@ def rating_id(user_id: Column, film_id: Column, rated_at: Column, stars: Column)
                        stars.cast("decimal(3,1)").cast("string"))
 
 
-INT_TEXT = r"^-?[0-9]+$"
-STARS_TEXT = r"^[0-9]+(\.[0-9]+)?$"
+INT_TEXT = r"^-?[0-9]+\z"
+STARS_TEXT = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_rating_line(line: Column) -> dict[str, Column]:
@@ -35,7 +35,7 @@ def parse_rating_line(line: Column) -> dict[str, Column]:
     stars as digits with an optional fraction on the half-star scale, and a 64-bit
     epoch.  ``reason`` is NULL for a valid line.
     """
-    text = trim_unicode(F.regexp_replace(line, "\r$", ""))
+    text = trim_unicode(F.regexp_replace(line, r"\r\z", ""))
     parts = F.split(text, "::", -1)
     n_fields = F.size(parts)
 

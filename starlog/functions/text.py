@@ -21,7 +21,7 @@ def trim_unicode(c: Column) -> Column:
 
 
 def drop_trailing_cr(c: Column) -> Column:
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def is_int64_text(c: Column) -> Column:

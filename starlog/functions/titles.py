@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starlog.functions.text import trim_unicode
 
-TITLE_PATTERN = r"^(.*) \(([0-9 \-]*)\)$"
+TITLE_PATTERN = r"(?s)^(.*) \(([0-9 \-]*)\)\z"
 
 
 def title_parts(title: Column) -> tuple[Column, Column]:

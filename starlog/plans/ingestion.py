@@ -101,8 +101,12 @@ def stage_archives(spark: SparkSession, archives: DataFrame, stage_dir: str) ->
 def _staged_archives(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     listing = table_path(data_dir, "dataset_archives")
     stage_dir = archive_stage_dir(spark, listing)
-    attempts = stage_archives(spark, read_table(spark, data_dir, "dataset_archives"), stage_dir)
-    batches = read_staged_batches(spark, stage_dir)
+    archives = read_table(spark, data_dir, "dataset_archives")
+    attempts = stage_archives(spark, archives, stage_dir)
+    key = ["path", "modified_at", "length"]
+    # Archives that are no longer listed stay staged but take no part.
+    batches = read_staged_batches(spark, stage_dir).join(archives.select(*key), key, "left_semi")
+    listed = archives.select(F.sum(F.xxhash64(*key).cast("decimal(38,0)"))).first()[0]
     # Newest version of each path; if a version was staged twice, its first batch.
     pick = batches.groupBy("path").agg(
         F.max_by(F.struct("modified_at", "length", "_attempt"),
@@ -111,7 +115,7 @@ def _staged_archives(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str
         (F.col("modified_at") == F.col("_pick.modified_at")) &
         (F.col("length") == F.col("_pick.length")) &
         (F.col("_attempt") == F.col("_pick._attempt"))).drop("_pick", "_attempt")
-    version = hashlib.sha1("|".join(attempts).encode()).hexdigest()[:16]
+    version = hashlib.sha1("|".join([*attempts, str(listed)]).encode()).hexdigest()[:16]
     return chosen, version
 
 

@@ -39,7 +39,7 @@ def parse_catalogue_lines(lines: DataFrame) -> DataFrame:
     has two or three fields and a 64-bit decimal film id.  The title is kept as
     written; a missing or empty genres field is NULL.
     """
-    text = F.regexp_replace(F.regexp_replace(F.col("line"), f"^{BOM}", ""), "\r$", "")
+    text = F.regexp_replace(F.regexp_replace(F.col("line"), f"^{BOM}", ""), r"\r\z", "")
     parts = F.split(text, "::", -1)
     n = F.size(parts)
     id_text = F.get(parts, 0)
@@ -62,7 +62,7 @@ def parse_item_lines(lines: DataFrame) -> DataFrame:
     Only a trailing carriage return is removed: the title keeps its quotes,
     commas, colons, accents and surrounding white space.  Empty genres is NULL.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     parts = F.split(text, "::", -1)
     id_text = F.get(parts, 0)
     film_id = F.when(id_text.rlike(INT_TEXT), id_text.try_cast("bigint"))

@@ -32,17 +32,22 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A short id for the current version of some input paths (size and mtime)."""
+    """A short id for the current version of some input paths.
+
+    Made from the name, length and time of every file below them; folders have no
+    reliable time on object stores.
+    """
     parts = []
     for p in paths:
         fs, hpath = _path(spark, p)
         if not fs.exists(hpath):
             parts.append(f"{p}:missing")
             continue
-        summary = fs.getContentSummary(hpath)
-        status = fs.getFileStatus(hpath)
-        parts.append(f"{fs.makeQualified(hpath).toString()}:{summary.getLength()}:"
-                     f"{summary.getFileCount()}:{status.getModificationTime()}")
+        files, found = fs.listFiles(hpath, True), []
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath().toString()}:{f.getLen()}:{f.getModificationTime()}")
+        parts += sorted(found)
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 

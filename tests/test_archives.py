@@ -108,3 +108,15 @@ def test_stored_dumps_match_zipfile(spark, scale):
     rejects = ingestion.archive_rejects(spark, folder).where(F.col("member") == "ratings")
     n_rating_lines = sum(len(m["ratings"][1]) for m in want.values())
     assert ratings.count() + rejects.count() == n_rating_lines
+
+
+def test_archives_no_longer_listed_take_no_part(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = f"{folder}/dataset_archives.parquet"
+    _listing(spark, [("a.zip", GOOD), ("b.zip", GOOD)]).write.parquet(table)
+    paths = {r["path"] for r in ingestion.archive_ratings(spark, folder).collect()}
+    assert paths == {"a.zip", "b.zip"}
+    _listing(spark, [("a.zip", GOOD)]).write.mode("overwrite").parquet(table)
+    for job in (ingestion.archive_ratings, ingestion.archive_items, ingestion.archive_status,
+                ingestion.archive_rejects):
+        assert {r["path"] for r in job(spark, folder).collect()} == {"a.zip"}

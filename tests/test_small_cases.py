@@ -259,3 +259,13 @@ def test_strata_breaks_for_many_values_match_linear_quantiles(spark):
     assert got == pytest.approx(sorted(set(interpolated_quantiles(list(counts.items())))),
                                 abs=1e-9)
     assert strata_breaks(df.where(F.lit(False)), "stars", "rating_id") == []
+
+
+def test_line_breaks_inside_fields(spark):
+    """Text made up for the test: a carriage return in an id, a title over two lines."""
+    from starlog.functions.ratings import parse_rating_line
+    from starlog.functions.titles import with_title_parts
+    line = spark.createDataFrame([("1\r::2::4::5",)], "line string")
+    assert line.select(parse_rating_line(F.col("line"))["reason"]).first()[0] == "bad user_id"
+    title = with_title_parts(spark.createDataFrame([("Two\nLines (1999)",)], "title string"))
+    assert title.select("title_clean", "year").first() == ("Two\nLines", 1999)

@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from starlog.plans import streams
 from starlog.sources.tables import FILM_RATINGS
@@ -208,3 +209,22 @@ def test_refresh_run_writes_about_one_file_per_task(spark):
     # Range partitioning gives each task a contiguous run of buckets: at most one
     # file per task plus one per bucket boundary, never one per task and bucket.
     assert len(files) <= tasks + len(buckets)
+
+
+@pytest.mark.parametrize("days", [60, -60])
+def test_nothing_is_lost_or_counted_twice_however_late(spark, days):
+    """A copy and a first delivery arrive far out of loaded_at order, after a restart."""
+    day = dt.datetime(2015, 3, 2, tzinfo=dt.timezone.utc)
+    first = (1, 10, 4.0, 1425000000, day, "web")
+    late = (2, 10, 3.0, 1425000000, day + dt.timedelta(days=days), "web")
+    copy = (1, 10, 4.0, 1425000000, day + dt.timedelta(days=days), "web")
+    for job, expected in ((streams.dedup_log_to, 3), (streams.weekly_activity_to, 2)):
+        folder, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+        for n, rows in enumerate([[first], [late, copy], [first, late]]):
+            later = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+            _write_parts(later, rows, 1)
+            os.replace(os.path.join(later, "part-000.parquet"),
+                       os.path.join(folder, f"delivery-{n}.parquet"))
+            out = job(spark, _stream(spark, folder), work)
+        got = out.count() if job is streams.dedup_log_to else out.agg(F.sum("n")).first()[0]
+        assert got == expected
