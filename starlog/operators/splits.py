@@ -252,19 +252,18 @@ def covered_flag(df: DataFrame, sampled_col: str = "sampled",
                  keys: Sequence[str] = ("user_id", "film_id")) -> DataFrame:
     """Add ``covered``: a sampled row whose every key value occurs on the unsampled side.
 
-    One pass against the unsampled side as it was before any repair.
+    One pass against the unsampled side as it was before any repair.  Only sampled rows are
+    looked up; the others cannot be covered and pass through no join.
     """
-    train = df.where(~F.col(sampled_col))
-    out = df
-    seen_cols = []
+    sampled = F.coalesce(F.col(sampled_col), F.lit(False))
+    rest = df.where(~sampled)
+    looked_up, covered = df.where(sampled), F.lit(True)
     for k in keys:
-        seen = train.select(k).distinct().withColumn(f"_seen_{k}", F.lit(True))
-        out = out.join(seen, k, "left")
-        seen_cols.append(F.coalesce(F.col(f"_seen_{k}"), F.lit(False)))
-    covered = F.col(sampled_col)
-    for c in seen_cols:
-        covered = covered & c
-    return out.withColumn("covered", covered).drop(*[f"_seen_{k}" for k in keys])
+        seen = rest.select(k).distinct().withColumn(f"_seen_{k}", F.lit(True))
+        looked_up = looked_up.join(seen, k, "left")
+        covered = covered & F.col(f"_seen_{k}").isNotNull()
+    return looked_up.withColumn("covered", covered).select(*df.columns, "covered") \
+        .unionByName(rest.withColumn("covered", F.lit(False)))
 
 
 def repair_coverage(df: DataFrame, sampled_col: str = "sampled",

@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlog.functions.genres import genre_pieces
+from starlog.functions.weeks import nearest_week
 from starlog.operators.ranking import rank_by_count, top_by_count, with_positions
 from starlog.plans.facts import FACTS_CTE
 from starlog.plans.store import RatingStore
-from starlog.sources.facts import FACT_COLUMNS
+from starlog.sources.facts import FACT_COLUMNS, valid_ratings
+from starlog.sources.tables import read_table
 
 MIN_SHARE = 0.01
 TOP_K = 10
+MIN_RATINGS = 100
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,6 +190,45 @@ def popularity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("film_id", "n", "rank")
 
 
+def top_rated_films(spark: SparkSession, data_dir: str, min_n: int = MIN_RATINGS) -> DataFrame:
+    """Films with at least ``min_n`` facts, ranked by mean stars; ties share a rank."""
+    films = _facts(spark, data_dir).groupBy("film_id").agg(
+        F.max("title").alias("title"), F.count(F.lit(1)).alias("n"),
+        F.avg("stars").alias("mean_stars")).where(F.col("n") >= min_n)
+    placed = with_positions(films, [F.desc("mean_stars"), F.col("film_id")])
+    ranks = placed.groupBy("mean_stars").agg(F.min("position").cast("int").alias("rank"))
+    return placed.join(ranks, "mean_stars").select("film_id", "title", "n", "mean_stars", "rank")
+
+
+def feed_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings and mean stars per feed channel and review week, to watch channels drift.
+
+    A rating that came through two feeds counts once in each; NULL is a channel of its own.
+    """
+    ratings = valid_ratings(read_table(spark, data_dir, "film_ratings")) \
+        .select("feed", "user_id", "film_id", "stars", "rated_at").distinct()
+    return ratings.groupBy("feed", nearest_week(F.col("rated_at")).alias("review_week")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("stars").alias("mean_stars"))
+
+
+def user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and single genre: facts, their share of the user's facts, and mean stars.
+
+    A fact counts once for each distinct genre of its film.
+    """
+    per_string = _facts(spark, data_dir).groupBy("user_id", "genres").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("stars").alias("_s"))
+    totals = per_string.groupBy("user_id").agg(F.sum("_n").alias("_total"))
+    pieces = per_string.select(
+        "user_id", F.explode(F.array_distinct(genre_pieces(F.col("genres")))).alias("genre"),
+        "_n", "_s")
+    return (pieces.groupBy("user_id", "genre").agg(F.sum("_n").alias("n"), F.sum("_s").alias("_s"))
+            .join(totals.withColumnRenamed("user_id", "_user"),
+                  F.col("user_id").eqNullSafe(F.col("_user")))
+            .select("user_id", "genre", "n", (F.col("n") / F.col("_total")).alias("share"),
+                    (F.col("_s") / F.col("n")).alias("mean_stars")))
+
+
 # -- DuckDB SQL stating each result, used to check the jobs --------------------
 
 _W = f"WITH {FACTS_CTE}"
@@ -256,3 +298,24 @@ SELECT year, n FROM s WHERE n = (SELECT max(n) FROM s)"""
 POPULARITY_RANK_SQL = f"""{_W}
 SELECT film_id, count(*) AS n, CAST(rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS rank
 FROM facts GROUP BY film_id"""
+TOP_RATED_FILMS_SQL = f"""{_W},
+s AS (SELECT film_id, max(title) AS title, count(*) AS n, avg(stars) AS mean_stars
+      FROM facts GROUP BY film_id HAVING count(*) >= 100)
+SELECT film_id, title, n, mean_stars,
+       CAST(rank() OVER (ORDER BY mean_stars DESC) AS INTEGER) AS rank FROM s"""
+FEED_WEEKLY_ACTIVITY_SQL = """
+SELECT feed, DATE '1970-01-01' + TRY_CAST(floor((rated_at + 43200) / 604800) * 7 + 3 AS INTEGER)
+         AS review_week, count(*) AS n, avg(stars) AS mean_stars
+FROM (SELECT DISTINCT feed, user_id, film_id, stars, rated_at FROM film_ratings
+      WHERE film_id IS NOT NULL AND stars * 2 IN (1, 2, 3, 4, 5, 6, 7, 8, 9, 10))
+GROUP BY ALL"""
+USER_GENRE_PROFILE_SQL = f"""{_W},
+pieces AS (
+  SELECT DISTINCT rating_id, user_id, stars, unnest(string_split(genres, '|')) AS genre
+  FROM facts WHERE genres IS NOT NULL
+  UNION ALL SELECT rating_id, user_id, stars, NULL FROM facts WHERE genres IS NULL),
+totals AS (SELECT user_id, count(*) AS total FROM facts GROUP BY user_id)
+SELECT p.user_id, genre, count(*) AS n, count(*) / CAST(any_value(total) AS DOUBLE) AS share,
+       avg(stars) AS mean_stars
+FROM pieces p JOIN totals t ON p.user_id IS NOT DISTINCT FROM t.user_id
+GROUP BY p.user_id, genre"""

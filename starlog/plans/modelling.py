@@ -11,6 +11,7 @@ from starlog.operators.splits import covered_flag, stratified_split as add_sampl
 from starlog.plans.facts import FACTS_CTE
 from starlog.plans.store import (DEFAULT_GRID, HOLDOUT_FRACTION, HOLDOUT_SEED, MODEL_COLUMNS,
                                  TARGET_RMSE, RatingStore, param_tag)
+from starlog.sources.facts import FACT_COLUMNS
 from starlog.sources.model_files import load_model, model_is_saved, save_model
 from starlog.storage import committed_path
 
@@ -249,6 +250,16 @@ def comparison_table(spark: SparkSession, data_dir: str, target: float = TARGET_
         text(F.bround(F.col("gain") * 100, 2), "%.2f%%").alias("improvement"))
 
 
+def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of the development data as text for readers, with a comma every three digits."""
+    sizes = _store(spark, data_dir).split_rows("train", "validation").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.lit(len(FACT_COLUMNS)).alias("n_columns"),
+        F.count_distinct("user_id").alias("n_users"), F.count_distinct("film_id").alias("n_films"))
+    cells = (F.col("n_users") * F.col("n_films")).cast("decimal(20,0)")
+    sizes = sizes.withColumn("million_cells", F.bround(cells / 1000000).cast("bigint"))
+    return sizes.select(*[F.format_number(c, 0).alias(c) for c in sizes.columns])
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID) -> DataFrame:
     """Save the final model with its split, restore it in a fresh session, score hold-out.
 
@@ -493,3 +504,11 @@ FROM ({MODEL_COMPARISON_SQL}) m LEFT JOIN ({RELATIVE_IMPROVEMENT_SQL}) g ON g.st
 
 # Restored predictions must equal the hold-out predictions of the live model.
 MODEL_ROUNDTRIP_SQL = HOLDOUT_PREDICTIONS_SQL
+
+DATASET_SUMMARY_SQL = f"""WITH {SPLIT_CTE},
+s AS (SELECT count(*) AS n, count(DISTINCT user_id) AS u, count(DISTINCT film_id) AS f
+      FROM labelled WHERE split <> 'holdout')
+SELECT format('{{:,}}', n) AS n_rows, '7' AS n_columns, format('{{:,}}', u) AS n_users,
+       format('{{:,}}', f) AS n_films,
+       format('{{:,}}', CAST(round_even(u * f / 1000000, 0) AS BIGINT)) AS million_cells
+FROM s"""
