@@ -13,6 +13,7 @@ import json
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ BUCKETS = 1 << 14
 SHARED_WORDS, SHARED_BYTES = 1 << 19, 64
 # A task forgets its own words after so many, which bounds its memory.
 TASK_WORDS = 1 << 19
+# Tokens that are decoded at a time.
+PIECES = 1 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,6 +47,11 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def _joined(*arrays: Column) -> Column:
+    """Arrays one after the other; ``flatten`` copies each as a whole."""
+    return F.flatten(F.array(*arrays))
+
+
 def merged(word: Column, ranks: dict[bytes, int]) -> Column:
     """The token ids of one word, as an array<int> expression.
 
@@ -69,12 +77,12 @@ def merged(word: Column, ranks: dict[bytes, int]) -> Column:
             return _let(
                 F.concat(F.element_at(tokens, at), F.element_at(tokens, at + 1)),
                 lambda new: F.struct(
-                    F.concat(F.slice(tokens, F.lit(1), at - 1), F.array(new),
-                             F.slice(tokens, at + 2, F.size(tokens))).alias("tokens"),
-                    F.concat(F.slice(pairs, F.lit(1), at - 2),
-                             F.array(rank(F.concat(F.element_at(tokens, at - 1), new)),
-                                     rank(F.concat(new, F.element_at(tokens, at + 2)))),
-                             F.slice(pairs, at + 2, F.size(pairs))).alias("pairs")))
+                    _joined(F.slice(tokens, F.lit(1), at - 1), F.array(new),
+                            F.slice(tokens, at + 2, F.size(tokens))).alias("tokens"),
+                    _joined(F.slice(pairs, F.lit(1), at - 2),
+                            F.array(rank(F.concat(F.element_at(tokens, at - 1), new)),
+                                    rank(F.concat(new, F.element_at(tokens, at + 2)))),
+                            F.slice(pairs, at + 2, F.size(pairs))).alias("pairs")))
 
         def step(state: Column, _: Column) -> Column:
             return _let(F.array_min(state["pairs"]), lambda best: F.when(
@@ -199,14 +207,45 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text",
     return rows.mapInArrow(resolved, f"{columns}, ids array<int>")
 
 
-def decoded(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes of an array of token ids, as a binary expression."""
-    tokens = [""] * (max(ranks.values()) + 1)
+def _joined_pieces(ids: pa.ListArray, pieces: pa.Array) -> Iterator[memoryview]:
+    """For each list of ids, the pieces at these places, one after the other; none for null."""
+    sizes = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    first = 0
+    while first < len(ids):
+        # Some lists at a time, and at least one, so that memory does not grow with the batch.
+        last = max(int(np.searchsorted(ends, ends[first] + PIECES, side="right")) - 1, first + 1)
+        taken = pieces.take(ids.slice(first, last - first).flatten())
+        at = np.frombuffer(taken.buffers()[1], dtype=np.int64) if len(taken) else np.zeros(1, int)
+        data = memoryview(taken.buffers()[2] or b"")
+        for i in range(first, last):
+            yield data[at[ends[i] - ends[first]]:at[ends[i + 1] - ends[first]]]
+        first = last
+
+
+def _token_bytes(ranks: dict[bytes, int]) -> pa.Array:
+    """The bytes of every token, in the order of the ids."""
+    tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
-        tokens[rank] = token.hex()
-    literal = F.from_json(F.lit(json.dumps(tokens)), "array<string>")
-    return _let(literal, lambda table: F.unhex(F.array_join(
-        F.transform(ids, lambda i: F.element_at(table, i + 1)), "")))
+        tokens[rank] = token
+    return pa.array(tokens, pa.large_binary())
+
+
+def decode(df: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> DataFrame:
+    """Add ``decoded``, the bytes that the tokens of each row stand for, joined.
+
+    No tokens give no bytes.  A column named ``decoded`` is replaced.
+    """
+    df = df.drop("decoded")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    tokens = df.sparkSession.sparkContext.broadcast(_token_bytes(ranks))
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [x.tobytes() for x in _joined_pieces(batch.column(ids), tokens.value)]
+            yield batch.append_column("decoded", pa.array(texts, pa.binary()))
+
+    return df.mapInArrow(joined, f"{fields}, decoded binary")
 
 
 def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None = None
@@ -221,7 +260,22 @@ def token_digests(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     one of the folder in the environment variable TOKENIZER_DIR."""
     ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"],
                                                   "byte_bpe_multi_50k.tiktoken"))
-    return encode(docs, ranks, keep=["doc_id"]).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    tokens = _token_bytes(ranks)
+    numbers = pa.array([b"%d," % i for i in range(len(tokens))], pa.large_binary())
+    tables = docs.sparkSession.sparkContext.broadcast((numbers, tokens))
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, tokens = tables.value
+        for batch in batches:
+            ids = batch.column("ids")
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), ids.value_lengths().cast(pa.int64()),
+                 pa.array([sha256(x[:-1]).hexdigest() for x in _joined_pieces(ids, numbers)],
+                          pa.string()),
+                 pa.array([sha256(x).hexdigest() for x in _joined_pieces(ids, tokens)],
+                          pa.string())],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return encode(docs, ranks, keep=["doc_id"]).mapInArrow(
+        digests, f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")

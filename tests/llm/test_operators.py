@@ -8,6 +8,7 @@ import uuid
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,10 +141,20 @@ def test_tokens_equal_the_reference_tokenizer(spark, ranks):
     texts = [sentence(1), "", "It's 1,234 naïve  cafés\n\n  　x​ \x1c\x85  ", "漢字かな🙂🙂 ¿qué?",
              "<|endoftext|> a" + "a" * 300, " \t ", "I'LL we'll" + "!" * 40]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    rows = byte_bpe.encode(df, ranks).withColumn("back", byte_bpe.decoded(F.col("ids"), ranks)).collect()
+    rows = byte_bpe.decode(byte_bpe.encode(df, ranks), ranks).collect()
     for r in rows:
         assert r["ids"] == reference.encode_ordinary(r["text"]), r["text"]
-        assert bytes(r["back"]) == r["text"].encode()
+        assert bytes(r["decoded"]) == r["text"].encode()
+
+
+def test_pieces_are_joined_per_list_whatever_is_taken_at_a_time(monkeypatch):
+    pieces = pa.array([b"a", b"", b"ccc"], pa.large_binary())
+    ids = pa.array([[], [0, 2], None, [1], [2, 2, 0], []], pa.list_(pa.int32()))
+    for size in (1, 2, 100):
+        monkeypatch.setattr(byte_bpe, "PIECES", size)
+        joined = [x.tobytes() for x in byte_bpe._joined_pieces(ids, pieces)]
+        assert joined == [b"", b"accc", b"", b"", b"cccccca", b""]
+        assert list(byte_bpe._joined_pieces(ids.slice(0, 1), pieces)) == [b""]
 
 
 def test_token_digests_of_odd_rows(spark, docs):
