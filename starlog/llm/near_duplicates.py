@@ -5,6 +5,10 @@ text and, slightly less, the more documents share it.  Improved consistent weigh
 draws shingles such that two documents draw the same one with a probability equal to their
 weighted Jaccard similarity.  Bands of draws select candidates, whose true similarity is
 then computed from the whole texts; links of 0.8 and more join documents into classes.
+
+In a crowded bucket of a band, members are first compared with a few hubs.  If that leaves it
+in several classes, as a template shared by unlike documents does, its members are compared
+again wherever they share one of their rarest shingles, which all similar texts do.
 """
 
 from __future__ import annotations
@@ -27,13 +31,15 @@ WIDTH = 5
 # Ten bands of four draws: two documents of similarity 0.8 meet in one with probability
 # 0.995, and of 0.9 with 0.99997.
 BANDS, DRAWS = 10, 4
-# In each band each document is compared with this many members of its bucket.
+# In each band each document is first compared with this many members of its bucket.
 HUBS = 3
 # Document frequencies are counted in so many cells, whatever the size of the corpus.
 CELLS = 1 << 18
 # What a shingle found in every document loses of its weight.  A large family of near copies
 # makes its own shingles frequent; more would push its members apart.
 DISCOUNT = 0.2
+# Sums of weights may differ by this share with the order of their parts.
+ROUNDING = 1e-9
 TABLE = 1 << 14
 
 VALUES = byte_values(PLAIN)
@@ -123,8 +129,8 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(both / max(weight_a.sum() + weight_b.sum() - both, 1e-12))
 
 
-def _candidates(texts: DataFrame, frequencies: Frequencies) -> DataFrame:
-    """Pairs (a, b) of contents that share a band; no bucket yields all its pairs."""
+def _bands(texts: DataFrame, frequencies: Frequencies) -> DataFrame:
+    """(_content, band, key): the bucket of each content in each band."""
     shared = texts.sparkSession.sparkContext.broadcast(frequencies)
 
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,10 +149,14 @@ def _candidates(texts: DataFrame, frequencies: Frequencies) -> DataFrame:
                 [batch.column("_content").take(pa.array(rows, pa.int64())),
                  pa.array(keys, pa.list_(pa.int64()))], ["_content", "keys"])
 
-    members = written(
+    return written(
         texts.mapInArrow(banded, "_content string, keys array<bigint>")
         .dropDuplicates(["_content"])
         .select("_content", F.posexplode("keys").alias("band", "key")), "bands")
+
+
+def _hub_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each content with the hubs of its buckets."""
     # Each band has other hubs, so that the members of a family meet many of one another.
     hubs = members.groupBy("band", "key").agg(
         F.count("_content").alias("n"),
@@ -160,6 +170,80 @@ def _candidates(texts: DataFrame, frequencies: Frequencies) -> DataFrame:
             .distinct())
 
 
+def rarest_shingles(shingles: np.ndarray, times: np.ndarray, frequencies: Frequencies,
+                    least: float) -> tuple[np.ndarray, np.ndarray, float]:
+    """(shingles, weight from each one on, whole weight) of the rarest part of a text.
+
+    Put the shingles of all texts in one order, rare ones first.  Two texts of similarity
+    ``least`` have so much in common that the first shingle they share is in this part of both.
+    """
+    weights = frequencies.of(shingles)
+    order = np.lexsort((shingles, -weights))
+    rest = np.cumsum((weights * times)[order][::-1])[::-1]
+    part = rest >= least * rest[0] * (1 - ROUNDING)
+    return shingles[order][part], rest[part], float(rest[0])
+
+
+def _pairs_between_classes(members: DataFrame, classes: DataFrame, texts: DataFrame,
+                           frequencies: Frequencies, least: float) -> DataFrame:
+    """Pairs (a, b), of classes (class_a, class_b), that the hubs of crowded buckets left out.
+
+    Of the pairs that share a bucket, only those of one class and those that cannot reach
+    ``least`` are missing.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(frequencies)
+    members = members.join(classes, F.col("_content") == F.col("node"), "left").select(
+        "_content", "band", "key", F.coalesce("component", "_content").alias("class"))
+    # With one member besides the hubs, all pairs have been compared.
+    split = members.groupBy("band", "key").agg(
+        F.count("class").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")) \
+        .where((F.col("n") > HUBS + 1) & (F.col("low") < F.col("high")))
+    unsettled = written(members.join(split, ["band", "key"], "left_semi")
+                        .select("_content", "class").distinct(), "unsettled")
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), 256):
+                part = batch.slice(first, 256)
+                rows, found = [], []
+                for row, shingles, times in document_shingles(part.column("_text")):
+                    chosen, rest, whole = rarest_shingles(shingles, times, shared.value, least)
+                    rows.append(np.full(len(chosen), row))
+                    found.append((chosen.astype(np.int64), rest, np.full(len(chosen), whole)))
+                at = pa.array(np.concatenate(rows))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("_content").take(at), part.column("class").take(at),
+                     *(pa.array(np.concatenate(x)) for x in zip(*found))],
+                    ["_content", "class", "shingle", "rest", "whole"])
+
+    rows = written(
+        texts.join(unsettled, "_content").dropDuplicates(["_content"])
+        .select("_content", "class", "_text").mapInArrow(
+            rarest, "_content string, class string, shingle bigint, rest double, whole double"),
+        "rarest-shingles")
+    # Members of a shingle's largest class only meet those of others: a large family of near
+    # copies does not yield all its pairs.
+    largest = rows.groupBy("shingle", "class").count().groupBy("shingle").agg(
+        F.max_by("class", F.struct("count", "class")).alias("largest"),
+        F.count("class").alias("classes")).where("classes > 1").drop("classes")
+    rows = written(rows.join(largest, "shingle")
+                   .withColumn("other", F.col("class") != F.col("largest")).drop("largest"),
+                   "shared-shingles")
+    # What both texts need to have in common, as a part of their weights' sum.  The lighter text
+    # has to have as much left even if the other is no heavier.
+    common = least / (1 + least) * (1 - ROUNDING)
+    light = rows.where(F.col("rest") >= 2 * common * F.col("whole")).select(
+        "shingle", *[F.col(c).alias(f"{c}_a") for c in rows.columns if c != "shingle"])
+    heavy = rows.select(
+        "shingle", *[F.col(c).alias(f"{c}_b") for c in rows.columns if c != "shingle"])
+    possible = ((F.col("class_a") != F.col("class_b")) & (F.col("whole_a") <= F.col("whole_b"))
+                & (F.least("rest_a", "rest_b") >= common * (F.col("whole_a") + F.col("whole_b"))))
+    pairs = light.where("other_a").join(heavy, "shingle").where(possible).unionByName(
+        light.where("not other_a").join(heavy.where("other_b"), "shingle").where(possible))
+    return pairs.select(F.col("_content_a").alias("a"), F.col("_content_b").alias("b"),
+                        "class_a", "class_b").distinct()
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, frequencies: Frequencies,
               least: float) -> DataFrame:
     """The pairs whose similarity, computed from the whole texts, is at least ``least``."""
@@ -182,6 +266,24 @@ def _verified(pairs: DataFrame, texts: DataFrame, frequencies: Frequencies,
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compared, "a string, b string")
 
 
+def _linked(texts: DataFrame, frequencies: Frequencies, least: float) -> DataFrame:
+    """(node, component) of every content that is linked to another."""
+    members = _bands(texts, frequencies)
+    links = _verified(_hub_pairs(members), texts, frequencies, least)
+    classes = written(connected_components(links), "classes")
+    pairs = written(_pairs_between_classes(members, classes, texts, frequencies, least), "pairs")
+    links = written(_verified(pairs.select("a", "b"), texts, frequencies, least), "more-links")
+    if links.isEmpty():
+        return classes
+    joined = written(connected_components(
+        pairs.join(links, ["a", "b"]).select(F.col("class_a").alias("a"),
+                                             F.col("class_b").alias("b"))), "joined-classes")
+    renamed = joined.select(F.col("node").alias("component"), F.col("component").alias("_new"))
+    return written(classes.join(renamed, "component", "left")
+                   .select("node", F.coalesce("_new", "component").alias("component"))
+                   .unionByName(joined).distinct(), "classes")
+
+
 def duplicate_classes(df: DataFrame, text: str = "text", least: float = SIMILARITY) -> DataFrame:
     """Add ``content`` (digest of the text) and ``class`` to every row.
 
@@ -193,8 +295,7 @@ def duplicate_classes(df: DataFrame, text: str = "text", least: float = SIMILARI
     texts = df.where(F.col(text).isNotNull()).select(
         F.col("content").alias("_content"), F.col(text).alias("_text"))
     frequencies = shingle_frequencies(df, text)
-    links = _verified(_candidates(texts, frequencies), texts, frequencies, least)
-    classes = written(connected_components(links), "classes")
+    classes = _linked(texts, frequencies, least)
     return (df.join(classes, F.col("content") == F.col("node"), "left")
             .withColumn("class", F.coalesce("component", "content")).drop("node", "component"))
 

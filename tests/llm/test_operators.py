@@ -96,6 +96,28 @@ def test_near_copies_share_a_class(spark):
     assert len(classes) == 12 and all(len(v) == 1 for v in classes.values())
 
 
+def test_near_copies_are_found_in_a_large_template_family(spark):
+    # 600 unlike documents share most of their words; 30 of them have one near copy each.
+    template, rows = sentence(500, 300).split(), []
+    for i in range(600):
+        words = template + sentence(1000 + i, 50).split()
+        rows.append((i, " ".join(words)))
+        if i < 30:
+            rows.append((1000 + i, " ".join(words[:-20] + sentence(3000 + i, 20).split())))
+    shingles = {i: plain_shingles(text) for i, text in rows}
+
+    def similarity(a, b):
+        return len(shingles[a] & shingles[b]) / len(shingles[a] | shingles[b])
+
+    assert similarity(0, 1) < 0.78 and similarity(0, 1000) > 0.85
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    classes = {}
+    for r in found.collect():
+        classes.setdefault(r["class"], set()).add(r["doc_id"])
+    assert sorted(map(sorted, classes.values())) == [
+        [i, 1000 + i] if i < 30 else [i] for i in range(600)]
+
+
 def test_one_document_of_each_class_stays(spark, docs):
     kept = near_duplicates.without_duplicates(docs)
     assert kept.columns == docs.columns
