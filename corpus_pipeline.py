@@ -8,10 +8,11 @@ All stages but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starlog.llm.byte_bpe import token_digests
 from starlog.llm.line_runs import delete_repeated_runs
-from starlog.llm.mixing import in_mixed_order
+from starlog.llm.mixing import in_mixed_order, mix_documents
 from starlog.llm.near_duplicates import without_duplicates
 from starlog.llm.tables import corpus_table, written
 from starlog.llm.toxicity import learn_lexicon, toxicity
@@ -39,8 +40,15 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the documents and check that the tokens decode to the same text."""
-    return token_digests(docs)
+    """Encode the documents and check that the tokens decode to the same text.
+
+    Files are not read in the order in which they were written.  Sorting by ``slot`` and
+    ``place`` gives the mixed stream again.
+    """
+    sized = docs.withColumn("bytes", F.octet_length("text"))
+    tokens = written(token_digests(sized, keep=("source", "n_chars", "bytes")), "digests")
+    return mix_documents(tokens, F.col("bytes")).select(
+        "doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "slot", "place")
 
 
 STAGES = [

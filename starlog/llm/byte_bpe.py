@@ -255,9 +255,11 @@ def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None =
     return token_digests(docs, ranks_path)
 
 
-def token_digests(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """``document_tokens`` for given documents; the rank file is by default the multilingual
-    one of the folder in the environment variable TOKENIZER_DIR."""
+def token_digests(docs: DataFrame, ranks_path: str | None = None,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """``document_tokens`` for given documents, followed by their columns ``keep``; the rank
+    file is by default the multilingual one of the folder in the environment variable
+    TOKENIZER_DIR."""
     ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"],
                                                   "byte_bpe_multi_50k.tiktoken"))
     tokens = _token_bytes(ranks)
@@ -273,9 +275,10 @@ def token_digests(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
                  pa.array([sha256(x[:-1]).hexdigest() for x in _joined_pieces(ids, numbers)],
                           pa.string()),
                  pa.array([sha256(x).hexdigest() for x in _joined_pieces(ids, tokens)],
-                          pa.string())],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                          pa.string()), *(batch.column(c) for c in keep)],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *keep])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return encode(docs, ranks, keep=["doc_id"]).mapInArrow(
-        digests, f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    more = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
+    return encode(docs, ranks, keep=["doc_id", *keep]).mapInArrow(
+        digests, f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string{more}")

@@ -120,9 +120,12 @@ def mix_sources(df: DataFrame, source: Column, size: Column, order: Column,
                   "_size", "_source"))
 
 
-def _document_mix(docs: DataFrame) -> DataFrame:
-    return mix_sources(docs, F.col("source"),
-                       F.coalesce(F.octet_length("text"), F.lit(0)) + 1,
+def mix_documents(docs: DataFrame, size: Column) -> DataFrame:
+    """``mix_sources`` for documents whose texts have ``size`` bytes.
+
+    The same documents get the same slots and places each time, in whatever order they come.
+    """
+    return mix_sources(docs, F.col("source"), F.coalesce(size, F.lit(0)) + 1,
                        F.xxhash64("doc_id", "n_chars", F.lit("mix")))
 
 
@@ -130,14 +133,12 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slot, block and place of every document in the mixed stream of sources."""
     docs = corpus_table(spark, data_dir, "documents").select(
         "doc_id", "source", "n_chars", F.octet_length("text").alias("bytes"))
-    return mix_sources(docs, F.col("source"), F.coalesce("bytes", F.lit(0)) + 1,
-                       F.xxhash64("doc_id", "n_chars", F.lit("mix"))) \
-        .select("doc_id", "source", "block", "slot", "place")
+    return mix_documents(docs, F.col("bytes")).select("doc_id", "source", "block", "slot", "place")
 
 
 def in_mixed_order(docs: DataFrame) -> DataFrame:
     """The same rows and columns, written out in the order of the mixed stream."""
     marked = docs.select(*docs.columns, F.struct(*docs.columns).alias("_row"))
-    mixed = _document_mix(marked)
+    mixed = mix_documents(marked, F.octet_length("text"))
     return (mixed.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place")
             .select("_row.*"))

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starlog.llm import (byte_bpe, language, line_runs, mixing, near_duplicates, quality,
                          secret_scan, sharding, top_products, toxicity)
 
@@ -75,6 +76,14 @@ def test_mixing_keeps_all_rows(spark, docs):
     assert sorted(map(repr, mixed.collect())) == sorted(map(repr, rows.collect()))
 
 
+def test_tokens_keep_the_mixed_order(spark):
+    docs = spark.createDataFrame([(i, sentence(i, 3000), "en", "aab"[i % 3], i) for i in range(60)],
+                                 SCHEMA)
+    stream = [r["doc_id"] for r in mixing.in_mixed_order(docs).collect()]
+    tokens = corpus_pipeline.tokenize(spark, docs.orderBy(F.desc("doc_id")), "").collect()
+    assert [r["doc_id"] for r in sorted(tokens, key=lambda r: (r["slot"], r["place"]))] == stream
+
+
 def plain_shingles(text):
     words = re.findall(r"[^\W_]+", text.lower())
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
