@@ -1,29 +1,31 @@
 """Interleave sources so that any prefix holds them at their target weights.
 
-Each source's rows are laid out in a fixed random order and cut into blocks of equal
-size.  One slot of the mixed stream takes one block.  Block ``i`` of a source of weight
-``w`` may not come before slot ``floor((i - 1) / w)`` and must come before slot
-``ceil(i / w)``; taking, slot by slot, the released block with the earliest deadline
-meets every window, so no source is ever a whole block ahead or behind its weight.
-
-Weights are fractions of ``RESOLUTION``, so the windows repeat after that many slots:
-only one period is scheduled, whatever the size of the corpus, and every block's slot
-follows by arithmetic.
+Each source's rows are laid out in a fixed random order and cut into pieces of half a block.
+One slot of the mixed stream takes one piece.  Sources are joined two by two into streams,
+always the two of the least weight, until one stream is left.  In each, the two sides
+alternate so that neither is more than half a piece off its share.  These errors shrink on
+the way up, as weights grow at least like Fibonacci numbers: in total, no source is ever as
+much as 1.7 pieces, and so never a whole block, ahead or behind its weight.
+
+The slot of every piece follows by arithmetic from the weights on its source's way up,
+whatever the size of the corpus.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlog.llm.tables import corpus_table
 
-RESOLUTION = 1000
+# Weights are whole fractions of this.  A step's products just fit into 64 bits, and the
+# rounding adds up to a piece only after about a thousand million slots.
+RESOLUTION = 1 << 31
 BLOCK_BYTES = 64 * 1024
-# Per-source totals and the schedule live on the driver; more sources than this are refused.
+# Per-source totals live on the driver; more sources than this are refused.
 MAX_SOURCES = 10_000
 
 
@@ -38,22 +40,43 @@ def whole_shares(weights: dict[str | None, float], total: int) -> dict[str | Non
     return {s: n + 1 for s, n in shares.items()}
 
 
-def one_period(shares: dict[str | None, int]) -> list[tuple[str | None, int, int]]:
-    """(source, block within the period, slot) by earliest deadline among released blocks."""
-    total = sum(shares.values())
-    releases: dict[int, list] = {}
-    for s, n in shares.items():
-        for i in range(n):
-            releases.setdefault(i * total // n, []).append(
-                (-(-(i + 1) * total // n), s is None, s or "", i, s))
-    waiting: list = []
-    out = []
-    for slot in range(total):
-        for block in releases.get(slot, []):
-            heapq.heappush(waiting, block)
-        block = heapq.heappop(waiting)
-        out.append((block[4], block[3], slot))
-    return out
+def ways_up(shares: dict[str | None, int]) -> dict[str | None, list[dict[str, int]]]:
+    """For each source, the streams it is joined into, from the first to the whole.
+
+    A step holds the weight ``part`` of the side that it comes from, the weight ``whole`` of
+    the joined stream, and ``first``, 1 for the side that goes first in a tie and 0 for the other.
+    """
+    names = sorted(shares, key=lambda s: (s is None, s or ""))
+    waiting = [(shares[s], i) for i, s in enumerate(names)]
+    heapq.heapify(waiting)
+    up: dict[int, tuple[int, dict[str, int]]] = {}
+    joined = len(names)
+    while len(waiting) > 1:
+        (a, i), (b, j) = heapq.heappop(waiting), heapq.heappop(waiting)
+        up[i] = joined, {"part": a, "whole": a + b, "first": 1}
+        up[j] = joined, {"part": b, "whole": a + b, "first": 0}
+        heapq.heappush(waiting, (a + b, joined))
+        joined += 1
+    ways = {}
+    for i, s in enumerate(names):
+        ways[s] = []
+        while i in up:
+            i, step = up[i]
+            ways[s].append(step)
+    return ways
+
+
+def slot_of(piece: Column, way: Column) -> Column:
+    """The slot of a source's piece, both counted from 0."""
+    def joined(at: Column, step: Column) -> Column:
+        # Piece i of a side of share p is the first at which (slots so far) * p reaches i + 1/2.
+        # This repeats after ``part`` pieces, so only the rest is multiplied out.
+        part, whole = step["part"], step["whole"]
+        turn = F.call_function("div", at, part)
+        rest = (at % part * 2 + 1) * whole - step["first"]
+        return turn * whole + F.call_function("div", rest, part * 2)
+
+    return F.aggregate(way, piece.cast("long"), joined)
 
 
 def tempered_weights(sizes: dict[str | None, int], power: float = 0.5) -> dict[str | None, float]:
@@ -85,21 +108,17 @@ def mix_sources(df: DataFrame, source: Column, size: Column, order: Column,
         .rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("_source", "_range", F.coalesce(
         F.sum("_total").over(before), F.lit(0)).alias("_start"))
-    per_source = totals.groupBy("_source").agg(F.sum("_total")).limit(MAX_SOURCES + 1).collect()
-    if len(per_source) > MAX_SOURCES:
+    per_source = totals.groupBy("_source").agg(F.sum("_total").alias("n")).toArrow()
+    sizes = dict(zip(per_source["_source"].to_pylist(), per_source["n"].to_pylist()))
+    if len(sizes) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources")
-    sizes = {r[0]: r[1] for r in per_source}
     weights = weights or tempered_weights(sizes)
     if unknown := sorted(str(s) for s in sizes if s not in weights):
         raise ValueError(f"no target weight for {unknown[:5]}")
-    used = {s: weights[s] for s in sizes}
-    shares = whole_shares(used, max(RESOLUTION, 10 * len(used))) if used else {}
-    period = max(sum(shares.values()), 1)
-    plan = json.dumps([{"s": s, "i": i, "slot": slot, "n": shares[s]}
-                       for s, i, slot in one_period(shares)])
-    slots = spark.range(1).select(F.inline(F.from_json(
-        F.lit(plan), "array<struct<s:string,i:bigint,slot:bigint,n:bigint>>")))
-    counts = slots.select("s", "n").distinct()
+    ways = ways_up(whole_shares({s: weights[s] for s in sizes}, RESOLUTION)) if sizes else {}
+    step = pa.struct([("part", pa.int64()), ("whole", pa.int64()), ("first", pa.int64())])
+    ways = spark.createDataFrame(pa.table({
+        "s": pa.array(ways.keys(), pa.string()), "_way": pa.array(ways.values(), pa.list_(step))}))
 
     within = Window.partitionBy("_source", "_range").orderBy("_order", "_size") \
         .rowsBetween(Window.unboundedPreceding, -1)
@@ -109,15 +128,14 @@ def mix_sources(df: DataFrame, source: Column, size: Column, order: Column,
     placed = placed.join(starts, F.col("_source").eqNullSafe(F.col("_s"))
                          & (F.col("_range") == F.col("_r"))).drop("_s", "_r")
     at = F.col("_start") + F.col("_before")
-    placed = placed.withColumns({"block": F.floor(at / block_size), "place": at % block_size})
-    placed = placed.join(F.broadcast(counts), same).drop("s")
-    placed = placed.withColumns({"_turn": F.floor(F.col("block") / F.col("n")),
-                                 "_i": F.col("block") % F.col("n")}).drop("n")
-    slots = slots.select("s", "i", F.col("slot").alias("_slot"))
-    return (placed.join(F.broadcast(slots), same & (F.col("_i") == F.col("i")))
-            .withColumn("slot", F.col("_turn") * period + F.col("_slot"))
-            .drop("s", "i", "_slot", "_turn", "_i", "_start", "_before", "_range", "_order",
-                  "_size", "_source"))
+    # Half blocks, in bytes doubled so that a block may have an odd size.
+    placed = placed.withColumns({
+        "block": F.floor(at / block_size), "_piece": F.floor(at * 2 / block_size)})
+    placed = placed.withColumn("place", at - F.ceil(F.col("_piece") * block_size / 2))
+    return (placed.join(F.broadcast(ways), F.col("_source").eqNullSafe(F.col("s")))
+            .withColumn("slot", slot_of(F.col("_piece"), F.col("_way")))
+            .drop("s", "_way", "_piece", "_start", "_before", "_range", "_order", "_size",
+                  "_source"))
 
 
 def mix_documents(docs: DataFrame, size: Column) -> DataFrame:

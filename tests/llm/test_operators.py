@@ -58,15 +58,24 @@ def test_shards_are_even_and_gapless(spark, docs):
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
 
 
-def test_one_period_keeps_every_source_within_a_block():
-    shares = mixing.whole_shares({"a": 5.0, "b": 3.0, None: 1.0, "c": 0.01}, 100)
-    plan = mixing.one_period(shares)
-    assert [slot for _, _, slot in plan] == list(range(100))
-    taken = dict.fromkeys(shares, 0)
-    for source, block, slot in plan:
-        assert block == taken[source]
-        taken[source] += 1
-        assert all(abs(taken[s] - (slot + 1) * shares[s] / 100) < 1 for s in shares)
+@pytest.mark.parametrize("weights", [
+    {"a": 5.0, "b": 3.0, None: 1.0, "c": 0.01}, {"a": 1.0},
+    {s: w ** 0.5 for s, w in zip("abcde", (40, 20, 20, 10, 10))},
+    {"rare": 0.0001, "b": 0.3333, "c": 0.6666}, {str(i): 1.0 + i % 7 for i in range(99)}])
+def test_every_source_stays_within_a_block_of_its_target_weight(spark, weights):
+    # One row fills a slot, which is half a block.
+    slots, total = 50_000, sum(weights.values())
+    rows = spark.createDataFrame([(s, int(slots * w / total) + 3) for s, w in weights.items()],
+                                 "source string, n long")
+    rows = rows.select("source", F.explode(F.sequence(F.lit(1), "n")).alias("i"))
+    mixed = mixing.mix_sources(rows, F.col("source"), F.lit(1), F.xxhash64("source", "i"),
+                               weights, block_size=2)
+    taken = mixed.where(F.col("slot") < slots).select("source", "slot").toPandas()
+    assert sorted(taken["slot"]) == list(range(slots))
+    for s, w in weights.items():
+        own = taken["slot"][taken["source"].isna() if s is None else taken["source"] == s]
+        so_far = np.cumsum(np.bincount(own, minlength=slots))
+        assert np.abs(so_far - np.arange(1, slots + 1) * w / total).max() < 2
 
 
 def test_mixing_keeps_all_rows(spark, docs):
