@@ -25,8 +25,8 @@ from starlog.llm.tables import corpus_table
 # rounding adds up to a piece only after about a thousand million slots.
 RESOLUTION = 1 << 31
 BLOCK_BYTES = 64 * 1024
-# Per-source totals live on the driver; more sources than this are refused.
-MAX_SOURCES = 10_000
+# Up to so many sources, their ways are sent to all tasks instead of being shuffled.
+FEW_SOURCES = 10_000
 
 
 def whole_shares(weights: dict[str | None, float], total: int) -> dict[str | None, int]:
@@ -110,8 +110,6 @@ def mix_sources(df: DataFrame, source: Column, size: Column, order: Column,
         F.sum("_total").over(before), F.lit(0)).alias("_start"))
     per_source = totals.groupBy("_source").agg(F.sum("_total").alias("n")).toArrow()
     sizes = dict(zip(per_source["_source"].to_pylist(), per_source["n"].to_pylist()))
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources")
     weights = weights or tempered_weights(sizes)
     if unknown := sorted(str(s) for s in sizes if s not in weights):
         raise ValueError(f"no target weight for {unknown[:5]}")
@@ -119,6 +117,8 @@ def mix_sources(df: DataFrame, source: Column, size: Column, order: Column,
     step = pa.struct([("part", pa.int64()), ("whole", pa.int64()), ("first", pa.int64())])
     ways = spark.createDataFrame(pa.table({
         "s": pa.array(ways.keys(), pa.string()), "_way": pa.array(ways.values(), pa.list_(step))}))
+    if len(sizes) <= FEW_SOURCES:
+        ways = F.broadcast(ways)
 
     within = Window.partitionBy("_source", "_range").orderBy("_order", "_size") \
         .rowsBetween(Window.unboundedPreceding, -1)
@@ -132,7 +132,7 @@ def mix_sources(df: DataFrame, source: Column, size: Column, order: Column,
     placed = placed.withColumns({
         "block": F.floor(at / block_size), "_piece": F.floor(at * 2 / block_size)})
     placed = placed.withColumn("place", at - F.ceil(F.col("_piece") * block_size / 2))
-    return (placed.join(F.broadcast(ways), F.col("_source").eqNullSafe(F.col("s")))
+    return (placed.join(ways, F.col("_source").eqNullSafe(F.col("s")))
             .withColumn("slot", slot_of(F.col("_piece"), F.col("_way")))
             .drop("s", "_way", "_piece", "_start", "_before", "_range", "_order", "_size",
                   "_source"))

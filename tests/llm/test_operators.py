@@ -78,6 +78,12 @@ def test_every_source_stays_within_a_block_of_its_target_weight(spark, weights):
         assert np.abs(so_far - np.arange(1, slots + 1) * w / total).max() < 2
 
 
+def test_more_sources_than_are_sent_to_all_tasks(spark):
+    rows = spark.range(24_000).withColumn("source", F.col("id") % 12_000)
+    mixed = mixing.mix_sources(rows, F.col("source"), F.lit(1), F.xxhash64("id"), block_size=2)
+    assert mixed.select("slot").distinct().count() == mixed.count() == 24_000
+
+
 def test_mixing_keeps_all_rows(spark, docs):
     rows = docs.withColumn("slot", F.lit("x"))
     mixed = mixing.in_mixed_order(rows)
