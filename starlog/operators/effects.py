@@ -8,10 +8,14 @@ sum(r_{j-1}) / (n + |lam|) over the fit rows with that value, and r_j subtracts
 lam = 0 gives plain mean residuals.  A NULL key value is a group of its own and
 matches itself when scoring (null-safe joins).
 
-Many penalties are fitted at once: every effect table stores an array with one
-slot per lam, so a grid of any length costs the same five grouped aggregates and
-one scoring pass as a single fit.  Long grids are cut into chunks so the
-aggregate stays within whole-stage code generation limits.
+Many models are fitted at once: every effect table stores an array with one slot for each
+training set and penalty, so a grid of penalties, the folds of a cross validation or the years
+of a backtest cost the same aggregates as a single fit.  Long lists are cut into chunks so that
+the aggregates stay within whole-stage code generation limits.
+
+The rows are joined twice: to the effects of the first key (film), to fit the second (user),
+and to those of the second.  For the other keys, counts and sums per combination of all keys
+but the second say all that the rows say, so their fits never touch the rows again.
 """
 
 from __future__ import annotations
@@ -56,41 +60,78 @@ def _attach(df: DataFrame, table: DataFrame, key: str, alias: str) -> DataFrame:
     return df.join(right, df[key].eqNullSafe(right["_k"]), "left").drop("_k")
 
 
+def fit_training_sets(rows: DataFrame, sets: Sequence[tuple[str, float]], lams: Sequence[float],
+                      keys: Sequence[tuple[str, str]] = EFFECT_KEYS,
+                      materialize: Callable[[str, DataFrame], DataFrame] | None = None,
+                      outcome: str = "stars", upto: int | None = None) -> list[DataFrame]:
+    """Fit the first ``upto`` effects (default: all) on several training sets at once.
+
+    Each set is the SQL condition of its rows, and the mean that its effects start from.  The
+    tables hold the key, ``n`` (rows of the key in each set) and ``b``: the effects, by set and
+    within it by penalty, NULL where the set has no row with that key.
+
+    ``materialize(name, df)`` writes a table and returns it read back; it cuts the lineage so
+    each step reads the earlier tables, not their plans.
+    """
+    lams = [abs(float(x)) for x in lams]
+    slots = [(s, lam) for s in range(len(sets)) for lam in lams]
+    if len(slots) > MAX_SLOTS:
+        raise ValueError(f"at most {MAX_SLOTS} slots per fit; fit chunks separately")
+    write = materialize or (lambda _, df: df)
+    # Expressions are written as SQL text: one parse per expression instead of one Column
+    # object per operator keeps wide grids cheap to plan.
+    counts = [F.expr(f"{agg} AS {name}{s}") for s, (rule, _) in enumerate(sets)
+              for name, agg in (("_n", f"count_if({rule})"),
+                                ("_y", f"sum(IF({rule}, `{outcome}`, 0D))"))]
+    own = [f"_y{s} - CAST({float(sets[s][1])!r} AS DOUBLE) * _n{s}" for s, _ in slots]
+    earlier = [F.expr(f"sum(IF({sets[s][0]}, _b[{i}], 0D)) AS _p{i}")
+               for i, (s, _) in enumerate(slots)]
+    n = "array(" + ", ".join(f"_n{s}" for s in range(len(sets))) + ")"
+
+    def effects(grouped: DataFrame, key: str, residuals: Sequence[str]) -> DataFrame:
+        """Effects from each key's counts and sums of residuals."""
+        b = ", ".join(f"IF(_n{s} = 0, NULL, ({r}) / (_n{s} + CAST({lam!r} AS DOUBLE)))"
+                      for (s, lam), r in zip(slots, residuals))
+        return grouped.select(key, F.expr(f"{n} AS n"), F.expr(f"array({b}) AS b"))
+
+    keys = list(keys)[:upto]
+    (name, first), *others = keys
+    tables = [write(name, effects(rows.groupBy(first).agg(*counts), first, own))]
+    if others:
+        name, second = others[0]
+        grouped = _attach(rows, tables[0], first, "_b").groupBy(second).agg(*counts, *earlier)
+        tables.append(write(name, effects(
+            grouped, second, [f"{r} - _p{i}" for i, r in enumerate(own)])))
+    if len(keys) < 3:
+        return tables
+    cells = _attach(rows, tables[1], second, "_b") \
+        .groupBy(first, *[k for _, k in keys[2:]]).agg(*counts, *earlier)
+    left = ", ".join(f"{r} - _p{i} - _n{s} * _b[{i}]"
+                     for i, ((s, _), r) in enumerate(zip(slots, own)))
+    cells = write("cells", _attach(cells, tables[0], first, "_b").select(
+        *[k for _, k in keys[2:]], F.expr(f"{n} AS _n"), F.expr(f"array({left}) AS _r")))
+    for j, (name, key) in enumerate(keys[2:], 2):
+        parts = cells
+        for (earlier_name, earlier_key), table in zip(keys[2:j], tables[2:]):
+            parts = _attach(parts, table, earlier_key, f"_b_{earlier_name}")
+        known = "".join(f" - _n[%d] * _b_{earlier_name}[%d]" for earlier_name, _ in keys[2:j])
+        grouped = parts.groupBy(key).agg(
+            *[F.expr(f"sum(_n[{s}]) AS _n{s}") for s in range(len(sets))],
+            *[F.expr(f"sum(_r[{i}]{known % ((s, i) * (j - 2))}) AS _p{i}")
+              for i, (s, _) in enumerate(slots)])
+        tables.append(write(name, effects(grouped, key, [f"_p{i}" for i in range(len(slots))])))
+    return tables
+
+
 def fit_effects(fit_rows: DataFrame, mu: float, lams: Sequence[float],
                 keys: Sequence[tuple[str, str]] = EFFECT_KEYS,
                 materialize: Callable[[str, DataFrame], DataFrame] | None = None,
-                outcome: str = "stars") -> EffectTables:
-    """Fit the sequential effects for every lam in ``lams`` at once.
-
-    ``materialize(name, df)`` writes an effect table and returns it read back; it
-    cuts the lineage so each stage reads the earlier tables, not their plans.
-    """
-    lams = [float(x) for x in lams]
-    if len(lams) > MAX_SLOTS:
-        raise ValueError(f"at most {MAX_SLOTS} penalties per fit; fit chunks separately")
-    cols = [outcome] + [k for _, k in keys]
-    base = fit_rows.select(*cols)
-    mu_sql = f"CAST({float(mu)!r} AS DOUBLE)"
-    tables: list[DataFrame] = []
-    for j, (name, key) in enumerate(keys):
-        rows = base
-        for (prev_name, prev_key), table in zip(keys[:j], tables):
-            rows = _attach(rows, table, prev_key, f"b_{prev_name}")
-        # Per-slot expressions are written as SQL text: one parse per expression
-        # instead of one Column object per operator keeps wide grids cheap to plan.
-        sums = []
-        for i in range(len(lams)):
-            resid = f"`{outcome}` - {mu_sql}" + "".join(
-                f" - b_{prev_name}[{i}]" for prev_name, _ in keys[:j])
-            sums.append(F.expr(f"sum({resid}) AS _s{i}"))
-        agg = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *sums)
-        slots = ", ".join(f"_s{i} / (n + CAST({abs(lam)!r} AS DOUBLE))"
-                          for i, lam in enumerate(lams))
-        table = agg.select(key, "n", F.expr(f"array({slots}) AS b"))
-        if materialize is not None:
-            table = materialize(name, table)
-        tables.append(table)
-    return EffectTables(mu=mu, lams=lams, keys=tuple(keys), tables=tables)
+                outcome: str = "stars", upto: int | None = None) -> EffectTables:
+    """Fit the sequential effects of one training set for every lam in ``lams`` at once."""
+    keys = tuple(keys)[:upto]
+    tables = fit_training_sets(fit_rows, [("true", mu)], lams, keys, materialize, outcome)
+    return EffectTables(mu=mu, lams=[float(x) for x in lams], keys=keys, tables=[
+        t.withColumn("n", F.col("n")[0]) for t in tables])
 
 
 def attach_effects(rows: DataFrame, model: EffectTables, upto: int | None = None) -> DataFrame:

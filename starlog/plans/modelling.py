@@ -78,8 +78,8 @@ def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- unregularised effects ----------------------------------------------------
 
 def _effect(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    model, slot = _store(spark, data_dir).unregularised()
-    idx = [n for n, _ in model.keys].index(name)
+    idx = [n for n, _ in EFFECT_KEYS].index(name)
+    model, slot = _store(spark, data_dir).unregularised(upto=idx + 1)
     key = model.keys[idx][1]
     return model.tables[idx].select(key, "n", F.col("b")[slot].alias("effect"))
 

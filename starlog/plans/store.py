@@ -116,20 +116,20 @@ class RatingStore:
         return materialize
 
     def fit(self, splits: Sequence[str], lams: Sequence[float], mu: float,
-            label: str) -> EffectTables:
+            label: str, upto: int | None = None) -> EffectTables:
         rows = self.split_rows(*splits)
-        return fit_effects(rows, mu, lams,
-                           materialize=self._materializer(f"model-{label}-{param_tag(lams)}"))
+        return fit_effects(rows, mu, lams, upto=upto,
+                           materialize=self._materializer(f"effects-{label}-{param_tag(lams)}"))
 
-    def train_fit(self, grid: Sequence[float] = DEFAULT_GRID) -> list[EffectTables]:
+    def train_fit(self, grid: Sequence[float] = DEFAULT_GRID, upto: int | None = None
+                  ) -> list[EffectTables]:
         """Fits on train for penalty 0 and every grid penalty, one array slot each.
 
         Penalty 0 (the unregularised model) rides along as the first slot, so the
-        plain effects, the nested models and the sweep share one set of five
-        aggregates.
+        plain effects, the nested models and the sweep share one set of aggregates.
         """
         lams = [0.0] + [float(g) for g in grid if float(g) != 0.0]
-        return [self.fit(["train"], chunk, self.train_mean, "train")
+        return [self.fit(["train"], chunk, self.train_mean, "train", upto)
                 for chunk in grid_chunks(lams)]
 
     def slot_of(self, lam: float, grid: Sequence[float] = DEFAULT_GRID
@@ -142,9 +142,10 @@ class RatingStore:
                     return model, model.lams.index(lam)
         return self.fit(["train"], [lam], self.train_mean, "train"), 0
 
-    def unregularised(self) -> tuple[EffectTables, int]:
-        """The five effects fitted on train with penalty 0, and their slot."""
-        return self.slot_of(0.0)
+    def unregularised(self, upto: int | None = None) -> tuple[EffectTables, int]:
+        """The first ``upto`` effects (default: all) fitted on train with penalty 0, and
+        their slot; effects beyond these are not fitted."""
+        return self.train_fit(upto=upto)[0], 0
 
     def nested_predictions(self) -> DataFrame:
         """Validation facts with ``p0`` .. ``p5``: mu plus the first k unregularised effects."""
@@ -194,9 +195,15 @@ class RatingStore:
         return float(row["lam"])
 
     def final_model(self, grid: Sequence[float] = DEFAULT_GRID) -> EffectTables:
-        """Refit on train + validation at the chosen penalty, keeping the train mean."""
-        lam = self.chosen_lambda(grid)
-        return self.fit(["train", "validation"], [lam], self.train_mean, "dev")
+        """Refit on train + validation at the chosen penalty, keeping the train mean.
+
+        One metadata row beside the effect tables holds the mean, the penalty and the order
+        of the keys.
+        """
+        row = self.stage(f"final-model-{param_tag(grid)}", lambda: self.spark.createDataFrame(
+            [(self.train_mean, self.chosen_lambda(grid), [k for _, k in EFFECT_KEYS])],
+            "mu double, lam double, keys array<string>").coalesce(1)).first()
+        return self.fit(["train", "validation"], [row["lam"]], row["mu"], "dev")
 
     def holdout_predictions(self, grid: Sequence[float] = DEFAULT_GRID) -> DataFrame:
         model = self.final_model(grid)
