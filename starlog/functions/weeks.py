@@ -20,3 +20,8 @@ def nearest_week(epoch_seconds: Column) -> Column:
     """DateType column: the Sunday nearest to an epoch-seconds column."""
     weeks = F.floor((epoch_seconds + F.lit(HALF_DAY)) / F.lit(SECONDS_PER_WEEK))
     return F.date_from_unix_date((weeks * 7 + 3).try_cast("int"))
+
+
+def rated_year(epoch_seconds: Column) -> Column:
+    """The calendar year (UTC) of an epoch-seconds column; NULL beyond the date range."""
+    return F.year(F.date_from_unix_date(F.floor(epoch_seconds / F.lit(86400)).try_cast("int")))

@@ -90,3 +90,47 @@ def with_positions(df: DataFrame, order: Sequence[Column], position_col: str = "
               .withColumn(position_col, F.col("_offset") + local_index + 1)
               .drop("_part", "_id", "_offset"))
     return result
+
+
+def with_tied_positions(df: DataFrame, value: str, key: str, tolerance: float,
+                        position_col: str = "position", block: int = 100_000) -> DataFrame:
+    """Add unique positions 1, 2, ... by ``value``, largest first, where neighbours less than
+    ``tolerance`` apart are ties and go by ``key``.
+
+    Ties are found along the sorted order in blocks of ``block`` rows, each in a task of its
+    own; what a block needs to know of those before it is one row for each of them.
+    """
+    placed = with_positions(df, [F.desc(value), F.asc(key)], "_place") \
+        .withColumn("_block", F.floor(F.col("_place") / block))
+    above = placed.select((F.col("_place") + 1).alias("_place"), F.col(value).alias("_above"))
+    opens = F.col("_above").isNull() | (F.col("_above") - F.col(value) >= tolerance)
+    placed = placed.join(above, "_place", "left").withColumn("_opens", F.when(opens, F.col("_place")))
+    # The place at which each row's group of ties begins, maybe in an earlier block.
+    sofar = Window.partitionBy("_block").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = placed.groupBy("_block").agg(F.max("_opens").alias("_last")) \
+        .select("_block", F.max("_last").over(before).alias("_carried"))
+    grouped = placed.withColumn("_own", F.max("_opens").over(sofar)).join(carried, "_block") \
+        .withColumn("_group", F.coalesce("_own", "_carried"))
+    grouped = grouped.select(*df.columns, "_group")
+    return with_positions(grouped, [F.asc("_group"), F.asc(key)], position_col).drop("_group")
+
+
+def first_free_ranks(taken: DataFrame, user: str, rank: str, k: int, block: int = 1024
+                     ) -> DataFrame:
+    """For each user, how far the first k ranks not taken lie behind: rows (user, ``shifts``).
+
+    The j-th free rank is j plus the j-th shift, the number of taken ranks before it.  Repeated
+    rows count once.  Taken ranks (from 1) are first gathered in blocks, so a user who took
+    most of a long list is spread over many tasks, and whole blocks behind the k-th free rank
+    are passed over.
+    """
+    blocks = taken.groupBy(user, F.floor((F.col(rank) - 1) / block).alias("_block")) \
+        .agg(F.sort_array(F.collect_set(rank)).alias("_ranks"))
+    earlier = Window.partitionBy(user).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum(F.size("_ranks")).over(earlier), F.lit(0)))
+    blocks = blocks.where(F.col("_block") * block - F.col("_before") < k)
+    # The number of free ranks before each taken one.
+    free = F.transform("_ranks", lambda r, i: r - i - 1 - F.col("_before"))
+    shifts = [F.expr(f"sum(size(filter(_free, x -> x < {j})))") for j in range(1, k + 1)]
+    return blocks.select(user, free.alias("_free")).groupBy(user).agg(F.array(*shifts).alias("shifts"))

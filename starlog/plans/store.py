@@ -110,7 +110,7 @@ class RatingStore:
 
     # -- models --------------------------------------------------------------
 
-    def _materializer(self, prefix: str) -> Callable[[str, DataFrame], DataFrame]:
+    def materializer(self, prefix: str) -> Callable[[str, DataFrame], DataFrame]:
         def materialize(name: str, df: DataFrame) -> DataFrame:
             return self.stage(f"{prefix}/{name}", lambda: df)
         return materialize
@@ -119,7 +119,7 @@ class RatingStore:
             label: str, upto: int | None = None) -> EffectTables:
         rows = self.split_rows(*splits)
         return fit_effects(rows, mu, lams, upto=upto,
-                           materialize=self._materializer(f"effects-{label}-{param_tag(lams)}"))
+                           materialize=self.materializer(f"effects-{label}-{param_tag(lams)}"))
 
     def train_fit(self, grid: Sequence[float] = DEFAULT_GRID, upto: int | None = None
                   ) -> list[EffectTables]:
