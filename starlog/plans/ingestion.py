@@ -14,15 +14,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlog.functions.weeks import nearest_week
+from starlog.functions.ratings import rating_id
 from starlog.functions.titles import with_title_parts
+from starlog.functions.weeks import nearest_week
+from starlog.keyed_table import KeyedTable
 from starlog.operators.effects import predict
 from starlog.plans.facts import TITLE_RX, WHITE
 from starlog.plans.modelling import FINAL_MODEL_CTE
 from starlog.plans.store import DEFAULT_GRID, TARGET_RMSE, RatingStore
 from starlog.session import work_root
 from starlog.sources.archives import archive_ids, extract_members
-from starlog.sources.facts import distinct_ratings, enrich
+from starlog.sources.facts import distinct_ratings, enrich, valid_ratings
 from starlog.sources.tables import read_table, table_path
 from starlog.sources.text_lines import (parse_catalogue_lines, parse_item_lines,
                                         parse_rating_lines)
@@ -169,48 +171,100 @@ def archive_to_report(spark: SparkSession, data_dir: str, target: float = TARGET
 
 # -- catalogue corrections ------------------------------------------------------
 
-def merge_catalogue(films: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Upsert parsed correction lines into a catalogue (last line per film wins)."""
-    valid = fixes.where(F.col("reason").isNull())
-    latest = valid.groupBy("film_id").agg(
-        F.max_by(F.struct("title", "genres"), F.struct("file_name", "line_no")).alias("_fix"))
-    merged = films.select("film_id", "title", "genres").join(latest, "film_id", "full")
-    has_fix = F.col("_fix").isNotNull()
-    return merged.select(
-        "film_id",
-        F.when(has_fix, F.col("_fix.title")).otherwise(F.col("title")).alias("title"),
-        F.when(has_fix, F.col("_fix.genres")).otherwise(F.col("genres")).alias("genres"))
+def catalogue_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The maintained catalogue: each film with the correction line that set it, if any."""
+    return KeyedTable(spark, folder, "film_id bigint, title string, genres string, "
+                      "file_name string, line_no bigint", ["film_id"], ["file_name", "line_no"])
+
+
+def apply_corrections(table: KeyedTable, films: DataFrame, lines: DataFrame) -> None:
+    """Merge the correction files that are new to the catalogue table into it.
+
+    The table starts as ``films``.  The valid line last in (file_name, line_no) order sets a
+    film, so files may arrive in any order.  Files are noted as applied after their lines are
+    in the table; a run that stops in between is repeated without effect.
+    """
+    spark, applied = table.spark, f"{table.folder}/applied"
+    if table.next_number() == 0:
+        table.change(films.select("film_id", "title", "genres", F.lit(None).cast("string").alias(
+            "file_name"), F.lit(None).cast("bigint").alias("line_no")), 0)
+    known = committed_attempts(spark, applied)
+    files = lines.select("file_name").distinct()
+    if known:
+        files = files.join(spark.read.schema("file_name string").parquet(*known), "file_name", "left_anti")
+    new_files = write_attempt(files, f"{table.folder}/arrived")
+    files = spark.read.schema("file_name string").parquet(new_files)
+    if files.isEmpty():
+        return
+    fixes = parse_catalogue_lines(lines.join(files, "file_name", "left_semi")).where("reason IS NULL")
+    latest = fixes.groupBy("film_id").agg(F.max_by(
+        F.struct("title", "genres", "file_name", "line_no"), F.struct("file_name", "line_no")).alias("_fix"))
+    table.change(latest.select("film_id", "_fix.*"), table.next_number())
+    write_attempt(files, applied)
+    table.compact()
+
+
+def latest_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue after all corrections so far, with the line that last set each film.
+
+    One table is kept for each version of the catalogue and updated as correction files arrive.
+    """
+    films = table_path(data_dir, "films")
+    table = catalogue_table(
+        spark, f"{work_root(spark)}/starlog/catalogue-table-{fingerprint(spark, [films])}")
+    apply_corrections(table, read_table(spark, data_dir, "films"),
+                      read_table(spark, data_dir, "film_lines"))
+    return table.read()
 
 
-def _catalogue_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    paths = [table_path(data_dir, "films"), table_path(data_dir, "film_lines")]
-    target = f"{work_root(spark)}/starlog/catalogue-{fingerprint(spark, paths)}"
+def catalogue_fix_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine: correction lines that could not be applied, with the reason."""
+    path = table_path(data_dir, "film_lines")
+    target = f"{work_root(spark)}/starlog/film-line-rejects-{fingerprint(spark, [path])}"
 
     def build() -> DataFrame:
         fixes = parse_catalogue_lines(read_table(spark, data_dir, "film_lines"))
-        merged = merge_catalogue(read_table(spark, data_dir, "films"), fixes)
-        rejected = fixes.where(F.col("reason").isNotNull() & (F.col("reason") != "skipped"))
-        cols = {"film_id": "bigint", "title": "string", "genres": "string",
-                "file_name": "string", "line_no": "bigint", "line": "string",
-                "reason": "string"}
-        a = merged.select(*[F.col(c) if c in merged.columns else F.lit(None).cast(t).alias(c)
-                            for c, t in cols.items()]).withColumn("part", F.lit("catalogue"))
-        b = rejected.select(*[F.col(c).cast(t) for c, t in cols.items()]) \
-            .withColumn("part", F.lit("rejected"))
-        return a.unionByName(b)
-    return stage(spark, target, build, partition_by=["part"])
+        return fixes.where(F.col("reason").isNotNull() & (F.col("reason") != "skipped")) \
+            .select("file_name", "line_no", "line", "reason")
+    return stage(spark, target, build)
 
 
 def merge_catalogue_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue after upserting the correction lines (staged as a new version)."""
-    return _catalogue_stage(spark, data_dir).where(F.col("part") == "catalogue") \
-        .select("film_id", "title", "genres")
+    """Merge the correction lines into the maintained catalogue table, and write those that
+    cannot be applied to the quarantine."""
+    catalogue_fix_rejects(spark, data_dir)
+    return latest_catalogue(spark, data_dir).select("film_id", "title", "genres")
 
 
-def catalogue_fix_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correction lines that could not be applied, with the reason."""
-    return _catalogue_stage(spark, data_dir).where(F.col("part") == "rejected") \
-        .select("file_name", "line_no", "line", "reason")
+# -- one fact table from every delivery --------------------------------------------
+
+def consolidate(sources: dict[str, DataFrame], catalogue: DataFrame) -> DataFrame:
+    """Distinct ratings of several sources with the catalogue, and a column ``in_<source>`` for
+    each that says whether it holds the fact.
+
+    Equal ratings are one fact, within a source and across them; each task first merges its
+    own, so redeliveries do not travel.
+    """
+    rows = reduce(DataFrame.unionByName, [
+        df.select(*RATING_FIELDS, *[F.lit(name == other).alias(f"in_{other}") for other in sources])
+        for name, df in sources.items()])
+    held = [f"in_{name}" for name in sources]
+    merged = rows.groupBy(*RATING_FIELDS).agg(*[F.max(c).alias(c) for c in held])
+    return merged.join(catalogue.select("film_id", "title", "genres"), "film_id", "left").select(
+        rating_id(*map(F.col, ("user_id", "film_id", "rated_at", "stars"))).alias("rating_id"),
+        *RATING_FIELDS, "title", "genres", *held)
+
+
+def consolidated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fact table from the rating log, the text exports and the zip dumps, with the
+    corrected catalogue; written once for each state of the deliveries."""
+    names = ("film_ratings", "rating_lines", "dataset_archives", "films", "film_lines")
+    version = fingerprint(spark, [table_path(data_dir, name) for name in names])
+    rating_line_rejects(spark, data_dir)
+    return stage(spark, f"{work_root(spark)}/starlog/consolidated-{version}", lambda: consolidate(
+        {"log": valid_ratings(read_table(spark, data_dir, "film_ratings")),
+         "export": load_rating_lines(spark, data_dir), "archive": archive_ratings(spark, data_dir)},
+        merge_catalogue_fixes(spark, data_dir)))
 
 
 # -- scoring a new export -------------------------------------------------------
@@ -282,6 +336,9 @@ SELECT coalesce(l.film_id, f.film_id) AS film_id,
        CASE WHEN l.film_id IS NOT NULL THEN l.genres ELSE f.genres END AS genres
 FROM films f FULL JOIN latest l ON f.film_id = l.film_id"""
 
+LATEST_CATALOGUE_SQL = MERGE_CATALOGUE_FIXES_SQL.replace(
+    "\nFROM films f FULL JOIN", ",\n       l.file_name, l.line_no\nFROM films f FULL JOIN")
+
 SCORE_RATING_EXPORT_SQL = f"""WITH {FINAL_MODEL_CTE}, {_PARSED_EXPORT},
 fp AS (
   SELECT film_id, genres, regexp_matches(tt, '{TITLE_RX}') AS m,

@@ -12,11 +12,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlog.keyed_table import KeyedTable
 from starlog.plans import facts as fact_jobs
 from starlog.session import work_root
 from starlog.sources.tables import read_table, read_table_stream, table_path
-from starlog.streaming.log_stream import (current_table, deduplicated_log, latest_ratings,
-                                          run_append, run_changes, weekly_activity)
+from starlog.streaming.log_stream import (deduplicated_log, latest_ratings, run_append,
+                                          run_updates, weekly_activity)
 from starlog.streaming.refresh import fact_table, refresh_facts
 
 
@@ -31,18 +32,18 @@ def dedup_log_to(spark: SparkSession, log_stream: DataFrame, job_dir: str) -> Da
 
 
 def latest_ratings_to(spark: SparkSession, log_stream: DataFrame, job_dir: str) -> DataFrame:
-    run_changes(latest_ratings(log_stream), f"{job_dir}/changes", f"{job_dir}/checkpoint")
-    return current_table(spark, f"{job_dir}/changes", ["user_id", "film_id"],
-                         ["stars", "rated_at"],
-                         "user_id bigint, film_id bigint, stars double, rated_at bigint")
+    table = KeyedTable(spark, f"{job_dir}/table", "user_id bigint, film_id bigint, stars double, "
+                       "rated_at bigint, batch_id bigint", ["user_id", "film_id"], ["batch_id"])
+    run_updates(latest_ratings(log_stream), table, f"{job_dir}/checkpoint")
+    return table.read().drop("batch_id")
 
 
 def weekly_activity_to(spark: SparkSession, log_stream: DataFrame, job_dir: str) -> DataFrame:
-    run_changes(weekly_activity(log_stream), f"{job_dir}/changes", f"{job_dir}/checkpoint")
-    weeks = current_table(spark, f"{job_dir}/changes", ["review_week"], ["n", "total_stars"],
-                          "review_week date, n bigint, total_stars double")
-    return weeks.select("review_week", "n",
-                        (F.col("total_stars") / F.col("n")).alias("mean_stars"))
+    table = KeyedTable(spark, f"{job_dir}/table", "review_week date, n bigint, total_stars double, "
+                       "batch_id bigint", ["review_week"], ["batch_id"])
+    run_updates(weekly_activity(log_stream), table, f"{job_dir}/checkpoint")
+    return table.read().select("review_week", "n",
+                               (F.col("total_stars") / F.col("n")).alias("mean_stars"))
 
 
 def stream_dedup_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +54,13 @@ def stream_dedup_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current stars per film, maintained from the streamed log."""
-    job = _job_dir(spark, data_dir, "latest-ratings")
+    job = _job_dir(spark, data_dir, "current-ratings")
     return latest_ratings_to(spark, read_table_stream(spark, data_dir, "film_ratings"), job)
 
 
 def stream_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts and mean stars per review week, kept current as the log streams in."""
-    job = _job_dir(spark, data_dir, "weekly-activity")
+    job = _job_dir(spark, data_dir, "current-weeks")
     return weekly_activity_to(spark, read_table_stream(spark, data_dir, "film_ratings"), job)
 
 

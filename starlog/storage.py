@@ -31,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The length of all files below a folder."""
+    fs, hpath = _path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A short id for the current version of some input paths.
 

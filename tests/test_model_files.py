@@ -34,17 +34,22 @@ def test_partial_model_is_refused(spark):
     assert got == {"a": 4.0, "b": 3.0}
 
 
-def test_catalogue_merge_is_idempotent(spark):
+def test_catalogue_merge_is_idempotent(spark, work_dir):
     films = spark.createDataFrame([(1, "One (1990)", "A"), (2, "Two (1991)", None)],
                                   "film_id bigint, title string, genres string")
-    from starlog.sources.text_lines import parse_catalogue_lines
     lines = spark.createDataFrame(
         [("f1", 1, "2::Two fixed (1991)::B"), ("f1", 2, "3::Three (2001)::"),
          ("f2", 1, "2::Two again (1991)::C|D"), ("f2", 2, "bad::x")],
         "file_name string, line_no bigint, line string")
-    fixes = parse_catalogue_lines(lines)
-    once = ingestion.merge_catalogue(films, fixes)
-    twice = ingestion.merge_catalogue(once, fixes)
+
+    def merged(name, catalogue):
+        table = ingestion.catalogue_table(spark, f"{work_dir}/merge-{name}")
+        for _ in range(2):
+            ingestion.apply_corrections(table, catalogue, lines)
+        return table.read().select("film_id", "title", "genres")
+
+    once = merged("once", films)
+    twice = merged("twice", once)
     rows = sorted(tuple(r) for r in once.collect())
     assert rows == [(1, "One (1990)", "A"), (2, "Two again (1991)", "C|D"),
                     (3, "Three (2001)", None)]
