@@ -136,11 +136,17 @@ def frequent_words(df: DataFrame, text: str) -> DataFrame:
             .select("word"))
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
 def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text",
-           keep: list[str] | None = None) -> DataFrame:
+           keep: list[str] | None = None,
+           then: tuple[Callable[[Batches], Batches], str] | None = None) -> DataFrame:
     """The columns ``keep`` (all if not given) and ``ids``, the tokens of each whole text.
 
-    A null or empty text has no tokens.  A column named ``ids`` is replaced.
+    A null or empty text has no tokens.  A column named ``ids`` is replaced.  ``then``, a
+    function of Arrow batches and the schema of its result, is applied to these columns in the
+    same Python process, so the ids need not pass through the JVM.
     """
     kept = [c for c in (keep or df.columns) if c != "ids"]
     fields = {f.name: f.dataType.simpleString() for f in df.schema}
@@ -204,10 +210,12 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text",
         numbered, f"{columns}, _refs array<int>, _new array<string>, _fresh boolean")
     rows = rows.select(*kept, "_refs", "_fresh", F.transform(
         "_new", lambda w: merged(w, ranks)).alias("_codes"))
+    if then:
+        return rows.mapInArrow(lambda batches: then[0](resolved(batches)), then[1])
     return rows.mapInArrow(resolved, f"{columns}, ids array<int>")
 
 
-def _joined_pieces(ids: pa.ListArray, pieces: pa.Array) -> Iterator[memoryview]:
+def joined_pieces(ids: pa.ListArray, pieces: pa.Array) -> Iterator[memoryview]:
     """For each list of ids, the pieces at these places, one after the other; none for null."""
     sizes = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
     ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -242,7 +250,7 @@ def decode(df: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> DataFram
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [x.tobytes() for x in _joined_pieces(batch.column(ids), tokens.value)]
+            texts = [x.tobytes() for x in joined_pieces(batch.column(ids), tokens.value)]
             yield batch.append_column("decoded", pa.array(texts, pa.binary()))
 
     return df.mapInArrow(joined, f"{fields}, decoded binary")
@@ -272,13 +280,13 @@ def token_digests(docs: DataFrame, ranks_path: str | None = None,
             ids = batch.column("ids")
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), ids.value_lengths().cast(pa.int64()),
-                 pa.array([sha256(x[:-1]).hexdigest() for x in _joined_pieces(ids, numbers)],
+                 pa.array([sha256(x[:-1]).hexdigest() for x in joined_pieces(ids, numbers)],
                           pa.string()),
-                 pa.array([sha256(x).hexdigest() for x in _joined_pieces(ids, tokens)],
+                 pa.array([sha256(x).hexdigest() for x in joined_pieces(ids, tokens)],
                           pa.string()), *(batch.column(c) for c in keep)],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *keep])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     more = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return encode(docs, ranks, keep=["doc_id", *keep]).mapInArrow(
-        digests, f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string{more}")
+    return encode(docs, ranks, keep=["doc_id", *keep], then=(
+        digests, f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string{more}"))

@@ -25,7 +25,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlog.llm.byte_bpe import SPLIT, _joined_pieces as joined_pieces
+from starlog.llm.byte_bpe import SPLIT, joined_pieces
 from starlog.llm.tables import corpus_table, written
 
 # Texts are encoded in pieces of about this many characters, which bounds the memory.  A cut

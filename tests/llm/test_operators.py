@@ -198,9 +198,9 @@ def test_pieces_are_joined_per_list_whatever_is_taken_at_a_time(monkeypatch):
     ids = pa.array([[], [0, 2], None, [1], [2, 2, 0], []], pa.list_(pa.int32()))
     for size in (1, 2, 100):
         monkeypatch.setattr(byte_bpe, "PIECES", size)
-        joined = [x.tobytes() for x in byte_bpe._joined_pieces(ids, pieces)]
+        joined = [x.tobytes() for x in byte_bpe.joined_pieces(ids, pieces)]
         assert joined == [b"", b"accc", b"", b"", b"cccccca", b""]
-        assert list(byte_bpe._joined_pieces(ids.slice(0, 1), pieces)) == [b""]
+        assert list(byte_bpe.joined_pieces(ids.slice(0, 1), pieces)) == [b""]
 
 
 def test_token_digests_of_odd_rows(spark, docs):
