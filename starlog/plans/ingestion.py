@@ -23,7 +23,7 @@ from starlog.plans.facts import TITLE_RX, WHITE
 from starlog.plans.modelling import FINAL_MODEL_CTE
 from starlog.plans.store import DEFAULT_GRID, TARGET_RMSE, RatingStore
 from starlog.session import work_root
-from starlog.sources.archives import archive_ids, extract_members
+from starlog.sources.archives import extract_members
 from starlog.sources.facts import distinct_ratings, enrich, valid_ratings
 from starlog.sources.tables import read_table, table_path
 from starlog.sources.text_lines import (parse_catalogue_lines, parse_item_lines,
@@ -65,6 +65,9 @@ def archive_stage_dir(spark: SparkSession, listing_path: str) -> str:
     return f"{work_root(spark)}/starlog/archives-{key}"
 
 
+ARCHIVE_KEY = ["path", "modified_at", "length"]
+
+
 def read_staged_batches(spark: SparkSession, stage_dir: str) -> DataFrame | None:
     attempts = committed_attempts(spark, stage_dir)
     if not attempts:
@@ -74,6 +77,24 @@ def read_staged_batches(spark: SparkSession, stage_dir: str) -> DataFrame | None
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def _status_rows(staged: DataFrame) -> DataFrame:
+    """One row for each archive and member.  They lie in partitions of their own, so finding
+    out which archives are staged does not read any lines."""
+    return staged.where(~F.col("outcome").isin("accepted", "rejected"))
+
+
+def parse_member_lines(lines: DataFrame) -> DataFrame:
+    """Type the lines of both members in one pass; fields of the other member are NULL."""
+    of_ratings = F.col("member") == "ratings"
+    parsed = parse_rating_lines(lines).withColumnsRenamed({"film_id": "_film", "reason": "_reason"})
+    parsed = parse_item_lines(parsed)
+    return parsed.withColumns({
+        "film_id": F.when(of_ratings, F.col("_film")).otherwise(F.col("film_id")),
+        "reason": F.when(of_ratings, F.col("_reason")).otherwise(F.col("reason")),
+        **{c: F.when(of_ratings, F.col(c)) for c in ("user_id", "stars", "rated_at")},
+        **{c: F.when(~of_ratings, F.col(c)) for c in ("title", "genres")}}).drop("_film", "_reason")
+
+
 def stage_archives(spark: SparkSession, archives: DataFrame, stage_dir: str) -> list[str]:
     """Unzip and parse archives not staged yet; return the committed batch folders.
 
@@ -83,17 +104,9 @@ def stage_archives(spark: SparkSession, archives: DataFrame, stage_dir: str) ->
     done = read_staged_batches(spark, stage_dir)
     todo = archives
     if done is not None:
-        todo = archives.join(archive_ids(done).distinct(), ["path", "modified_at", "length"],
-                             "left_anti")
-    if todo.select("path").limit(1).count() > 0:
-        lines = extract_members(todo)
-        ratings = parse_rating_lines(lines.where(F.col("member") == "ratings"))
-        items = parse_item_lines(lines.where(F.col("member") == "items")) \
-            .withColumns({c: F.lit(None).cast(t) for c, t in
-                          (("user_id", "bigint"), ("stars", "double"), ("rated_at", "bigint"))})
-        ratings = ratings.withColumns({"title": F.lit(None).cast("string"),
-                                       "genres": F.lit(None).cast("string")})
-        staged = ratings.unionByName(items).withColumn(
+        todo = archives.join(_status_rows(done).select(*ARCHIVE_KEY), ARCHIVE_KEY, "left_anti")
+    if not todo.select("path").isEmpty():
+        staged = parse_member_lines(extract_members(todo)).withColumn(
             "outcome", F.when(F.col("status") != "line", F.col("status"))
             .when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
         write_attempt(staged, stage_dir, partition_by=["member", "outcome"])
@@ -105,18 +118,15 @@ def _staged_archives(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str
     stage_dir = archive_stage_dir(spark, listing)
     archives = read_table(spark, data_dir, "dataset_archives")
     attempts = stage_archives(spark, archives, stage_dir)
-    key = ["path", "modified_at", "length"]
     # Archives that are no longer listed stay staged but take no part.
-    batches = read_staged_batches(spark, stage_dir).join(archives.select(*key), key, "left_semi")
-    listed = archives.select(F.sum(F.xxhash64(*key).cast("decimal(38,0)"))).first()[0]
+    batches = read_staged_batches(spark, stage_dir)
+    listed = archives.select(F.sum(F.xxhash64(*ARCHIVE_KEY).cast("decimal(38,0)"))).first()[0]
     # Newest version of each path; if a version was staged twice, its first batch.
-    pick = batches.groupBy("path").agg(
-        F.max_by(F.struct("modified_at", "length", "_attempt"),
-                 F.struct("modified_at", F.lit(0) - F.col("_attempt"))).alias("_pick"))
-    chosen = batches.join(pick, "path").where(
-        (F.col("modified_at") == F.col("_pick.modified_at")) &
-        (F.col("length") == F.col("_pick.length")) &
-        (F.col("_attempt") == F.col("_pick._attempt"))).drop("_pick", "_attempt")
+    pick = _status_rows(batches).join(archives.select(*ARCHIVE_KEY), ARCHIVE_KEY, "left_semi") \
+        .groupBy("path").agg(F.max_by(F.struct("modified_at", "length", "_attempt"),
+                                      F.struct("modified_at", F.lit(0) - F.col("_attempt"))).alias("_pick"))
+    chosen = batches.join(pick.select("path", "_pick.*"), [*ARCHIVE_KEY, "_attempt"], "left_semi") \
+        .drop("_attempt")
     version = hashlib.sha1("|".join([*attempts, str(listed)]).encode()).hexdigest()[:16]
     return chosen, version
 

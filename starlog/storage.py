@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS = "_SUCCESS"
 
@@ -37,11 +38,16 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
+# Up to so many files are listed on the driver, where each takes some calls into the JVM.
+DRIVER_FILES = 200
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A short id for the current version of some input paths.
 
     Made from the name, length and time of every file below them; folders have no
-    reliable time on object stores.
+    reliable time on object stores.  Many files are added up in a Spark job, which reads
+    their listing but not their content.
     """
     parts = []
     for p in paths:
@@ -49,6 +55,12 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
         if not fs.exists(hpath):
             parts.append(f"{p}:missing")
             continue
+        if fs.getContentSummary(hpath).getFileCount() > DRIVER_FILES:
+            listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(p)
+            parts.append("{}:{}:{}".format(p, *listing.agg(
+                F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime")
+                                         .cast("decimal(38,0)"))).first()))
+            continue
         files, found = fs.listFiles(hpath, True), []
         while files.hasNext():
             f = files.next()

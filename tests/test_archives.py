@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlog.plans import ingestion
+from starlog.sources import archives
 from starlog.sources.archives import extract_members
 from starlog.storage import committed_attempts
 
@@ -120,3 +121,24 @@ def test_archives_no_longer_listed_take_no_part(spark):
     for job in (ingestion.archive_ratings, ingestion.archive_items, ingestion.archive_status,
                 ingestion.archive_rejects):
         assert {r["path"] for r in job(spark, folder).collect()} == {"a.zip"}
+
+
+def test_a_member_damaged_near_its_end_adds_no_lines(spark, monkeypatch):
+    # Made up for this test: the last bytes of a stored member are overwritten.
+    monkeypatch.setattr(archives, "BLOCK", 100)
+    text = "".join(f"{i}::10::4::978300760\n" for i in range(500)) + "é without a line break"
+    whole = io.BytesIO()
+    with zipfile.ZipFile(whole, "w", zipfile.ZIP_STORED) as z:
+        z.writestr("dump/ratings.dat", text)
+    damaged = whole.getvalue().replace(b"499::10", b"999::10")
+    assert archives.member_status(whole.getvalue(), "dump/ratings.dat") == "ok"
+    assert archives.member_status(damaged, "dump/ratings.dat") == "unreadable"
+    lines = list(archives.member_lines(whole.getvalue(), "dump/ratings.dat"))
+    assert sum(lines, []) == text.split("\n") and len(lines) > 50
+    rows = extract_members(_listing(spark, [("d.zip", damaged)])).collect()
+    assert sorted((r["member"], r["status"]) for r in rows) == [("items", "missing"), ("ratings", "unreadable")]
+
+
+def test_archives_are_unzipped_once_for_both_members(spark):
+    parsed = ingestion.parse_member_lines(extract_members(_listing(spark, [("a.zip", GOOD)])))
+    assert parsed._jdf.queryExecution().executedPlan().toString().count("MapInPandas") == 1

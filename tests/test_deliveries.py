@@ -6,7 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from starlog import keyed_table
+from starlog import keyed_table, storage
 from starlog.keyed_table import KeyedTable
 from starlog.plans import ingestion
 from starlog.plans.facts import rating_facts
@@ -94,3 +94,14 @@ def test_consolidated_facts(spark, work_dir, scale):
             table = table.union(table.where("rand(3) < 0.3"))
         table.orderBy(F.rand(5)).write.parquet(f"{again}/{name}.parquet")
     assert {tuple(r) for r in ingestion.consolidated_facts(spark, again).collect()} == {tuple(r) for r in rows}
+
+
+def test_inputs_are_identified_by_their_files(spark, work_dir, monkeypatch):
+    folder = f"{work_dir}/files-{uuid.uuid4().hex}"
+    for limit in (100, 2):
+        monkeypatch.setattr(storage, "DRIVER_FILES", limit)
+        spark.range(40).repartition(5).write.mode("overwrite").parquet(folder)
+        first = storage.fingerprint(spark, [folder, f"{folder}/none"])
+        assert first == storage.fingerprint(spark, [folder, f"{folder}/none"])
+        spark.range(1).write.mode("append").parquet(folder)
+        assert first != storage.fingerprint(spark, [folder, f"{folder}/none"])
