@@ -16,8 +16,8 @@ from starlog.keyed_table import KeyedTable
 from starlog.plans import facts as fact_jobs
 from starlog.session import work_root
 from starlog.sources.tables import read_table, read_table_stream, table_path
-from starlog.streaming.log_stream import (deduplicated_log, latest_ratings, run_append,
-                                          run_updates, weekly_activity)
+from starlog.streaming.log_stream import (latest_ratings, run_deduplication, run_updates,
+                                          stored_log, weekly_activity)
 from starlog.streaming.refresh import fact_table, refresh_facts
 
 
@@ -27,8 +27,8 @@ def _job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
 
 
 def dedup_log_to(spark: SparkSession, log_stream: DataFrame, job_dir: str) -> DataFrame:
-    run_append(deduplicated_log(log_stream), f"{job_dir}/output", f"{job_dir}/checkpoint")
-    return spark.read.parquet(f"{job_dir}/output")
+    run_deduplication(log_stream, f"{job_dir}/rows", f"{job_dir}/checkpoint")
+    return stored_log(spark, f"{job_dir}/rows").drop("loaded_span")
 
 
 def latest_ratings_to(spark: SparkSession, log_stream: DataFrame, job_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def weekly_activity_to(spark: SparkSession, log_stream: DataFrame, job_dir: str)
 
 def stream_dedup_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed log with exact redeliveries dropped (appended exactly once)."""
-    job = _job_dir(spark, data_dir, "dedup-log")
+    job = _job_dir(spark, data_dir, "distinct-log")
     return dedup_log_to(spark, read_table_stream(spark, data_dir, "film_ratings"), job)
 
 
@@ -66,7 +66,7 @@ def stream_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log into an incrementally maintained fact table and return the table."""
-    table_dir = _job_dir(spark, data_dir, "fact-table")
+    table_dir = _job_dir(spark, data_dir, "fact-runs")
     refresh_facts(spark, read_table(spark, data_dir, "film_ratings"),
                   read_table(spark, data_dir, "films"), table_dir)
     return fact_table(spark, table_dir)

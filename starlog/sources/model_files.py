@@ -2,9 +2,9 @@
 
 Layout of a model folder::
 
-    effects/<name>/attempt-*/   one table per effect: key, n, b (array, one slot per lam)
-    labels/attempt-*/           split labels (rating_id, split) the model was built from
-    meta/attempt-*/             one row: mu, lams, effect names, key columns, data path
+    effects/<name>/attempt=*/   one table per effect: key, n, b (array, one slot per lam)
+    labels/attempt=*/           split labels (rating_id, split) the model was built from
+    meta/attempt=*/             one row: mu, lams, effect names, key columns, data path
 
 The metadata row is written last, so a folder without committed metadata is a
 partly written model and is refused.

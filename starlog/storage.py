@@ -92,7 +92,7 @@ def committed_path(spark: SparkSession, table_dir: str) -> str | None:
 
 def write_attempt(df: DataFrame, table_dir: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new attempt of a staged table and return its folder."""
-    target = f"{table_dir}/attempt-{uuid.uuid4().hex}"
+    target = f"{table_dir}/attempt={uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -110,6 +110,17 @@ def stage(spark: SparkSession, table_dir: str, build: Callable[[], DataFrame],
     return spark.read.parquet(path)
 
 
+def read_attempts(spark: SparkSession, folder: str, paths: Sequence[str], schema: str) -> DataFrame:
+    """Read committed attempts below ``folder`` together, in one scan, with the given columns.
+
+    Their partition columns stay usable for pruning.  Attempts without rows are fine.
+    """
+    names = [c.split()[0] for c in schema.split(", ")]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*names)
+
+
 def read_committed(spark: SparkSession, table_dir: str) -> DataFrame:
     """Read a staged table, refusing one that was never completely written."""
     path = committed_path(spark, table_dir)

@@ -1,7 +1,7 @@
 """Incremental refresh of the fact table, run after run.
 
-The table folder holds ``runs/attempt-*`` (the facts each run added, partitioned by
-a 30-day bucket of ``rated_at``) and ``marks/attempt-*`` (the highest ``loaded_at``
+The table folder holds ``runs/attempt=*`` (the facts each run added, partitioned by
+a 30-day bucket of ``rated_at``) and ``marks/attempt=*`` (the highest ``loaded_at``
 each run consumed).  A run takes log rows loaded after the highest recorded mark,
 builds their facts, and keeps only rating_ids not in the table yet.  A rating_id
 fixes its ``rated_at``, so the check only reads the buckets the new facts fall in
@@ -13,13 +13,11 @@ present and adds nothing.  Every run is a merge by rating_id: insert if absent.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlog.sources.facts import FACT_COLUMNS, build_facts
-from starlog.storage import committed_attempts, write_attempt
+from starlog.storage import committed_attempts, read_attempts, write_attempt
 
 FACT_SCHEMA = ("rating_id string, user_id bigint, film_id bigint, stars double, "
                "rated_at bigint, title string, genres string")
@@ -27,31 +25,25 @@ RUN_SCHEMA = FACT_SCHEMA + ", rated_bucket bigint"
 BUCKET_SECONDS = 30 * 86400
 
 
+def bucket_30_days(epoch_seconds: Column) -> Column:
+    """30-day bucket of a time (UTC epoch arithmetic, no time zone)."""
+    return F.floor(epoch_seconds / F.lit(BUCKET_SECONDS)).cast("bigint")
+
+
 def rated_bucket(rated_at: Column) -> Column:
-    """30-day bucket of the rating time (UTC epoch arithmetic, no time zone)."""
-    return F.floor(rated_at / F.lit(BUCKET_SECONDS)).cast("bigint")
-
-
-def _runs(spark: SparkSession, table_dir: str, buckets: list[int] | None = None
-          ) -> DataFrame | None:
-    parts = []
-    for path in committed_attempts(spark, f"{table_dir}/runs"):
-        # The schema is given: a run that added nothing has no data files.
-        df = spark.read.schema(RUN_SCHEMA).option("basePath", path).parquet(path)
-        if buckets is not None:
-            df = df.where(F.col("rated_bucket").isin(buckets))
-        parts.append(df)
-    if not parts:
-        return None
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    """The bucket of the rating time, by which facts are partitioned."""
+    return bucket_30_days(rated_at)
+
+
+def _runs(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The facts of all finished runs, in one scan."""
+    folder = f"{table_dir}/runs"
+    return read_attempts(spark, folder, committed_attempts(spark, folder), RUN_SCHEMA)
 
 
 def fact_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """All facts merged so far."""
-    runs = _runs(spark, table_dir)
-    if runs is None:
-        return spark.createDataFrame([], FACT_SCHEMA)
-    return runs.select(*FACT_COLUMNS)
+    return _runs(spark, table_dir).select(*FACT_COLUMNS)
 
 
 def high_mark(spark: SparkSession, table_dir: str):
@@ -82,10 +74,9 @@ def refresh_facts(spark: SparkSession, log: DataFrame, films: DataFrame,
     # add a few buckets to the existence check.
     buckets = [r[0] for r in new_rows.select(rated_bucket(F.col("rated_at")).alias("b"))
                .distinct().collect() if r[0] is not None]
-    existing = _runs(spark, table_dir, buckets)
-    added = candidates if existing is None else \
-        candidates.join(existing.select("rated_bucket", "rating_id"),
-                        ["rated_bucket", "rating_id"], "left_anti")
+    existing = _runs(spark, table_dir).where(F.col("rated_bucket").isin(buckets))
+    added = candidates.join(existing.select("rated_bucket", "rating_id"),
+                            ["rated_bucket", "rating_id"], "left_anti")
     # Range-partition on (bucket, key) before the partitioned write: each task
     # holds a contiguous slice of buckets, so a run writes about one file per task
     # plus one per bucket boundary instead of one per task and bucket, and a
@@ -93,7 +84,7 @@ def refresh_facts(spark: SparkSession, log: DataFrame, films: DataFrame,
     path = write_attempt(added.select(*FACT_COLUMNS, "rated_bucket")
                          .repartitionByRange("rated_bucket", "rating_id"),
                          f"{table_dir}/runs", partition_by=["rated_bucket"])
-    n_added = spark.read.schema(RUN_SCHEMA).option("basePath", path).parquet(path).count()
+    n_added = read_attempts(spark, f"{table_dir}/runs", [path], RUN_SCHEMA).count()
     write_attempt(spark.createDataFrame([(top, n_added)], "high_mark timestamp, added bigint")
                   .coalesce(1), f"{table_dir}/marks")
     return n_added

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starlog.plans import streams
 from starlog.sources.tables import FILM_RATINGS
+from starlog.streaming.log_stream import stored_log
 from starlog.streaming.refresh import fact_table, refresh_facts
 from starlog.sources.facts import FACT_COLUMNS, build_facts
 
@@ -228,3 +229,17 @@ def test_nothing_is_lost_or_counted_twice_however_late(spark, days):
             out = job(spark, _stream(spark, folder), work)
         got = out.count() if job is streams.dedup_log_to else out.agg(F.sum("n")).first()[0]
         assert got == expected
+
+
+def test_deduplication_reads_only_the_spans_of_a_batch(spark):
+    folder, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    rows = [(u, 10, 4.0, 1425000000, T0 + dt.timedelta(days=30 * (u % 20)), "web") for u in range(100)]
+    _write_parts(folder, rows, 1)
+    assert streams.dedup_log_to(spark, _stream(spark, folder), work).count() == 100
+    known = stored_log(spark, f"{work}/rows").where(F.col("loaded_span").isin([380]))
+    assert known.count() == 5
+    assert len({r[0] for r in known.select(F.input_file_name()).collect()}) <= 2
+    plan = known._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(loaded_span" in plan
+    state = os.path.join(work, "checkpoint", "state")
+    assert not os.path.exists(state) or not os.listdir(state)
