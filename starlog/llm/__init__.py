@@ -1,5 +1,6 @@
 """Preparing text corpora for language-model training.
 
-Every operator takes and returns DataFrames and is exact over whole texts.  Rows are
-split, salted or pre-aggregated so that no source, text or word may fill one task.
+Every operator takes and returns DataFrames and works on whole texts.  Frequent keys are
+pre-aggregated or split before they are shuffled wherever an operator can do so; its
+docstring says what the longest texts and the largest groups cost.
 """
