@@ -25,8 +25,13 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def delete_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut runs of lines that an earlier document has; every document stays."""
-    return delete_repeated_runs(docs).select(docs.columns)
+    """Cut runs of lines that an earlier document has; every document stays.
+
+    ``n_chars`` becomes the length of the text that is left.
+    """
+    left = delete_repeated_runs(docs).withColumn(
+        "n_chars", F.coalesce(F.length("text").cast("bigint"), F.col("n_chars")))
+    return left.select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
