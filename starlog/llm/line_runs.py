@@ -138,16 +138,16 @@ def delete_repeated_runs(df: DataFrame, order: str = "doc_id", text: str = "text
         F.posexplode(F.split(text, "\n", -1)).alias("at", "_line")).select(
         "doc", "order", "at", F.xxhash64("_line").alias("line"),
         F.regexp_count("_line", F.lit(r"\S+")).alias("words"))
-    deleted = written(repeated_runs(lines, least).groupBy("doc").agg(
+    deleted = written(repeated_runs(lines, least).groupBy(F.col("doc").alias("_of")).agg(
         F.collect_list("at").alias("_deleted")), "deleted")
     left = F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_deleted"),
         lambda i: F.element_at("_lines", i + 1)), "\n")
-    return (df.join(deleted, F.col("_doc") == F.col("doc"), "left")
+    return (df.join(deleted, F.col("_doc") == F.col("_of"), "left")
             .withColumn("_lines", F.when(F.col("_deleted").isNotNull(), F.split(text, "\n", -1)))
             .withColumns({text: F.when(F.col("_deleted").isNull(), F.col(text)).otherwise(left),
                           "deleted_lines": F.coalesce(F.size("_deleted"), F.lit(0))})
-            .drop("_doc", "doc", "_deleted", "_lines"))
+            .drop("_doc", "_of", "_deleted", "_lines"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

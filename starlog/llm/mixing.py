@@ -116,13 +116,12 @@ def mix_sources(df: DataFrame, source: Column, size: Column, order: Column,
     ways = ways_up(whole_shares({s: weights[s] for s in sizes}, RESOLUTION)) if sizes else {}
     step = pa.struct([("part", pa.int64()), ("whole", pa.int64()), ("first", pa.int64())])
     ways = spark.createDataFrame(pa.table({
-        "s": pa.array(ways.keys(), pa.string()), "_way": pa.array(ways.values(), pa.list_(step))}))
+        "_to": pa.array(ways.keys(), pa.string()), "_way": pa.array(ways.values(), pa.list_(step))}))
     if len(sizes) <= FEW_SOURCES:
         ways = F.broadcast(ways)
 
     within = Window.partitionBy("_source", "_range").orderBy("_order", "_size") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    same = F.col("_source").eqNullSafe(F.col("s"))
     placed = rows.withColumn("_before", F.coalesce(F.sum("_size").over(within), F.lit(0)))
     starts = starts.withColumnsRenamed({"_source": "_s", "_range": "_r"})
     placed = placed.join(starts, F.col("_source").eqNullSafe(F.col("_s"))
@@ -132,9 +131,9 @@ def mix_sources(df: DataFrame, source: Column, size: Column, order: Column,
     placed = placed.withColumns({
         "block": F.floor(at / block_size), "_piece": F.floor(at * 2 / block_size)})
     placed = placed.withColumn("place", at - F.ceil(F.col("_piece") * block_size / 2))
-    return (placed.join(ways, F.col("_source").eqNullSafe(F.col("s")))
+    return (placed.join(ways, F.col("_source").eqNullSafe(F.col("_to")))
             .withColumn("slot", slot_of(F.col("_piece"), F.col("_way")))
-            .drop("s", "_way", "_piece", "_start", "_before", "_range", "_order", "_size",
+            .drop("_to", "_way", "_piece", "_start", "_before", "_range", "_order", "_size",
                   "_source"))
 
 

@@ -295,9 +295,10 @@ def duplicate_classes(df: DataFrame, text: str = "text", least: float = SIMILARI
     texts = df.where(F.col(text).isNotNull()).select(
         F.col("content").alias("_content"), F.col(text).alias("_text"))
     frequencies = shingle_frequencies(df, text)
-    classes = _linked(texts, frequencies, least)
-    return (df.join(classes, F.col("content") == F.col("node"), "left")
-            .withColumn("class", F.coalesce("component", "content")).drop("node", "component"))
+    classes = _linked(texts, frequencies, least).select(
+        F.col("node").alias("_node"), F.col("component").alias("_component"))
+    return (df.join(classes, F.col("content") == F.col("_node"), "left")
+            .withColumn("class", F.coalesce("_component", "content")).drop("_node", "_component"))
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

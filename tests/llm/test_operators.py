@@ -99,6 +99,23 @@ def test_tokens_keep_the_mixed_order(spark):
     assert [r["doc_id"] for r in sorted(tokens, key=lambda r: (r["slot"], r["place"]))] == stream
 
 
+@pytest.mark.parametrize("stage", [name for name, _ in corpus_pipeline.STAGES[1:4]])
+def test_stages_keep_columns_of_any_name(spark, stage):
+    names = ["doc", "node", "component", "s", "content", "class", "slot", "place", "line", "order"]
+    docs = spark.createDataFrame([r for r in ODD if r[0]], SCHEMA).withColumns({c: F.lit(c) for c in names})
+    rows = dict(corpus_pipeline.STAGES)[stage](spark, docs, "")
+    assert rows.columns == docs.columns
+    assert {tuple(r[c] for c in names) for r in rows.collect()} == {tuple(names)}
+
+
+def test_length_follows_the_text_that_is_left(spark):
+    passage = "\n".join(sentence(s, 30) for s in range(3))
+    docs = spark.createDataFrame([(1, passage, "en", "a", 1), (2, passage, "en", "a", 1), (3, None, "en", "a", 7)],
+                                 SCHEMA)
+    rows = corpus_pipeline.delete_repeats(spark, docs, "").collect()
+    assert {r["doc_id"]: r["n_chars"] for r in rows} == {1: len(passage), 2: 0, 3: 7}
+
+
 def plain_shingles(text):
     words = re.findall(r"[^\W_]+", text.lower())
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
