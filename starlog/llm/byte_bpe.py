@@ -9,6 +9,7 @@ when it first meets it.  No text is shuffled.
 from __future__ import annotations
 
 import base64
+import heapq
 import json
 import os
 import zlib
@@ -17,6 +18,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +28,15 @@ from starlog.llm.tables import corpus_table
 # The split pattern that goes with the rank files.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
          r"|\s+(?!\S)|\s+")
-BUCKETS = 1 << 14
+BUCKET_BITS = 14
 # Words that are encoded beforehand and sent to all executors: so many, of so many bytes.
 SHARED_WORDS, SHARED_BYTES = 1 << 19, 64
+# Longer words (in bytes) are not folded, as that would take time with the square of the length.
+LONG_WORD = 256
 # A task forgets its own words after so many, which bounds its memory.
 TASK_WORDS = 1 << 19
+# A pair's rank is kept as a multiple of this, which leaves room for its place in the word.
+PLACES = 1 << 32
 # Tokens that are decoded at a time.
 PIECES = 1 << 20
 
@@ -43,70 +49,100 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once and use it as often as needed."""
-    return F.element_at(F.transform(F.array(value), body), 1)
+    """Evaluate ``value`` once and use it as often as needed; unlike elements of an array, what
+    an aggregate passes on is not copied."""
+    return F.aggregate(F.array().cast("array<int>"), value, lambda kept, _: kept, body)
 
 
-def _joined(*arrays: Column) -> Column:
-    """Arrays one after the other; ``flatten`` copies each as a whole."""
-    return F.flatten(F.array(*arrays))
+def _rank_table(ranks: dict[bytes, int]) -> Column:
+    """The ranks by hexadecimal token as one literal: many small maps, as a map is searched from
+    its start."""
+    buckets: list[dict[str, int]] = [{} for _ in range(1 << BUCKET_BITS)]
+    for token, rank in ranks.items():
+        key = token.hex().upper()
+        buckets[zlib.crc32(key.encode()) >> (32 - BUCKET_BITS)][key] = rank
+    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
 
 
 def merged(word: Column, ranks: dict[bytes, int]) -> Column:
     """The token ids of one word, as an array<int> expression.
 
-    Tokens are hexadecimal text, two digits a byte, between two end marks; beside them go
-    the ranks of all neighbouring pairs.  Each step joins the pair of the lowest rank, the
-    leftmost of equals, and looks up only the two pairs that this makes.  The work grows
-    with the square of the word's length.
+    The word is a row of tokens, in hexadecimal digits, between two nulls; beside each token goes the rank of the pair
+    that it makes with the next one.  Each step joins the pair of the lowest rank, the leftmost
+    of equals, and looks up only the two pairs that this makes.  The work grows with the square
+    of the word's length; ``merged_long`` suits long words.
     """
-    buckets: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
-    for token, rank in ranks.items():
-        key = token.hex().upper()
-        buckets[zlib.crc32(key.encode()) % BUCKETS][key] = rank
-    # A map is searched from its start, so the ranks are dealt out to many small ones.
-    literal = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
-
     def encoded(table: Column) -> Column:
         def rank(token: Column) -> Column:
-            bucket = (F.crc32(token.cast("binary")) % BUCKETS + 1).cast("int")
-            return F.try_element_at(F.element_at(table, bucket), token)
+            bucket = F.shiftright(F.crc32(token.cast("binary")), 32 - BUCKET_BITS).cast("int")
+            return F.try_element_at(F.get(table, bucket), token)
+
+        def entry(token: Column, following: Column) -> Column:
+            return F.struct(token.alias("token"), (rank(F.concat(token, following))
+                                                   * F.lit(PLACES)).alias("pair"))
 
         def join(state: Column, at: Column) -> Column:
-            tokens, pairs = state["tokens"], state["pairs"]
-            return _let(
-                F.concat(F.element_at(tokens, at), F.element_at(tokens, at + 1)),
-                lambda new: F.struct(
-                    _joined(F.slice(tokens, F.lit(1), at - 1), F.array(new),
-                            F.slice(tokens, at + 2, F.size(tokens))).alias("tokens"),
-                    _joined(F.slice(pairs, F.lit(1), at - 2),
-                            F.array(rank(F.concat(F.element_at(tokens, at - 1), new)),
-                                    rank(F.concat(new, F.element_at(tokens, at + 2)))),
-                            F.slice(pairs, at + 2, F.size(pairs))).alias("pairs")))
+            def token(i: Column) -> Column:
+                return F.get(state, i)["token"]
+
+            return _let(F.concat(token(at), token(at + 1)), lambda new: F.flatten(F.array(
+                F.slice(state, F.lit(1), at - 1),
+                F.array(entry(token(at - 1), new), entry(new, token(at + 2))),
+                F.slice(state, at + 3, F.size(state)))))
 
         def step(state: Column, _: Column) -> Column:
-            return _let(F.array_min(state["pairs"]), lambda best: F.when(
-                best.isNull(), state).otherwise(_let(
-                    F.array_position(state["pairs"], best).cast("int"),
-                    lambda at: join(state, at))))
-
-        def fold(tokens: Column) -> Column:
-            pairs = F.transform(F.sequence(F.lit(1), size + 1), lambda i: rank(
-                F.concat(F.element_at(tokens, i), F.element_at(tokens, i + 1))))
-            return F.aggregate(
-                F.sequence(F.lit(1), size),
-                F.struct(tokens.alias("tokens"), pairs.alias("pairs")), step,
-                lambda end: F.transform(F.slice(end["tokens"], F.lit(2),
-                                                F.size(end["tokens"]) - 2), rank))
-
-        digits, size = F.hex(word.cast("binary")), F.octet_length(word)
-        marked = F.transform(F.sequence(F.lit(0), size + 1), lambda i: F.when(
-            (i == 0) | (i == size + 1), F.lit("-")).otherwise(F.substring(digits, i * 2 - 1,
-                                                                          F.lit(2))))
-        return _let(rank(digits), lambda whole: F.when(
-            whole.isNotNull(), F.array(whole)).otherwise(_let(marked, fold)))
-
-    return _let(literal, encoded)
+            # The rank is in the upper half and the place in the lower one, so one search for the
+            # least number finds both.
+            ranked = F.transform(state, lambda x, i: x["pair"] + i)
+            return _let(F.array_min(ranked), lambda best: F.when(
+                best.isNull(), state).otherwise(
+                join(state, best.bitwiseAND(F.lit(PLACES - 1)).cast("int"))))
+
+        def fold(digits: Column) -> Column:
+            def byte(i: Column) -> Column:
+                two = F.when(i < size, F.substring(digits, i * 2 - 1, F.lit(4)))
+                return F.struct(F.substring(digits, i * 2 - 1, F.lit(2)).alias("token"),
+                                (rank(two) * F.lit(PLACES)).alias("pair"))
+
+            end = F.array(F.struct(F.lit(None).cast("string").alias("token"),
+                                   F.lit(None).cast("bigint").alias("pair")))
+            start = F.flatten(F.array(end, F.transform(F.sequence(F.lit(1), size), byte), end))
+            return _let(rank(digits), lambda whole: F.when(
+                whole.isNotNull(), F.array(whole)).otherwise(F.aggregate(
+                    F.sequence(F.lit(2), size), start, step, lambda done: F.transform(
+                        F.slice(done, F.lit(2), F.size(done) - 2), lambda x: rank(x["token"])))))
+
+        return _let(F.hex(word.cast("binary")), fold)
+
+    size = F.octet_length(word)
+    return _let(_rank_table(ranks), encoded)
+
+
+def merged_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The token ids of one word, in time that hardly grows faster than its length."""
+    # Where the token that begins at a byte ends (0: none begins there), and the one before begins.
+    ends, before = list(range(1, len(word) + 1)), list(range(-1, len(word)))
+    waiting: list[tuple[int, int]] = []
+
+    def offer(first: int) -> None:
+        if first >= 0 and ends[first] < len(word):
+            rank = ranks.get(word[first:ends[ends[first]]])
+            if rank is not None:
+                heapq.heappush(waiting, (rank, first))
+
+    for first in range(len(word)):
+        offer(first)
+    while waiting:
+        rank, first = heapq.heappop(waiting)
+        middle = ends[first]
+        # Pairs that have changed since they were offered are passed over.
+        if middle in (0, len(word)) or ranks.get(word[first:ends[middle]]) != rank:
+            continue
+        ends[first], ends[middle] = ends[middle], 0
+        before[ends[first]] = first
+        offer(first)
+        offer(before[first])
+    return [ranks[word[first:end]] for first, end in enumerate(ends) if end]
 
 
 class _Words(dict):
@@ -128,6 +164,19 @@ def _flat(ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
             ids.flatten().to_numpy(zero_copy_only=False).astype(np.int32))
 
 
+def _with_long(codes: pa.ListArray, long: list[str], ranks: dict[bytes, int]
+               ) -> tuple[np.ndarray, np.ndarray]:
+    """``_flat`` of ``codes``, in which the long words, listed in order, are still null."""
+    if not long:
+        return _flat(codes)
+    missing = np.flatnonzero(codes.is_null().to_numpy(zero_copy_only=False))
+    sizes, values = _flat(pc.fill_null(codes, pa.scalar([], codes.type)))
+    found = [merged_long(word.encode(), ranks) for word in long]
+    at = (np.cumsum(sizes) - sizes)[missing]
+    sizes[missing] = [len(ids) for ids in found]
+    return sizes, np.insert(values, np.repeat(at, sizes[missing]), np.concatenate(found))
+
+
 def frequent_words(df: DataFrame, text: str) -> DataFrame:
     """The commonest words (``word``) of all texts, at most SHARED_WORDS."""
     words = df.select(F.explode(F.regexp_extract_all(text, F.lit(SPLIT), F.lit(0))).alias("word"))
@@ -157,6 +206,7 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text",
         "word", merged(F.col("word"), ranks).alias("ids")).toArrow()
     words = df.sparkSession.sparkContext.broadcast(known["word"].to_pylist())
     codes = df.sparkSession.sparkContext.broadcast(_flat(known["ids"].combine_chunks()))
+    table = df.sparkSession.sparkContext.broadcast(ranks)
     pattern = SPLIT
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +242,9 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text",
                 part = batch.slice(first, last - first)
                 if last > first and fresh[first]:
                     sizes, values = codes.value
-                new_sizes, new_values = _flat(part.column("_codes").flatten())
+                long = part.column("_long").flatten().to_pylist()
+                new_sizes, new_values = _with_long(part.column("_codes").flatten(), long,
+                                                   table.value if long else {})
                 sizes = np.concatenate([sizes, new_sizes])
                 values = np.concatenate([values, new_values])
                 refs = part.column("_refs")
@@ -208,8 +260,11 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text",
 
     rows = df.select(*kept, F.col(text).alias("_text")).mapInArrow(
         numbered, f"{columns}, _refs array<int>, _new array<string>, _fresh boolean")
-    rows = rows.select(*kept, "_refs", "_fresh", F.transform(
-        "_new", lambda w: merged(w, ranks)).alias("_codes"))
+    rows = rows.select(
+        *kept, "_refs", "_fresh",
+        F.filter("_new", lambda w: F.octet_length(w) > LONG_WORD).alias("_long"),
+        F.transform("_new", lambda w: F.when(F.octet_length(w) <= LONG_WORD, merged(w, ranks)))
+        .alias("_codes"))
     if then:
         return rows.mapInArrow(lambda batches: then[0](resolved(batches)), then[1])
     return rows.mapInArrow(resolved, f"{columns}, ids array<int>")

@@ -210,6 +210,20 @@ def test_tokens_equal_the_reference_tokenizer(spark, ranks):
         assert bytes(r["decoded"]) == r["text"].encode()
 
 
+def test_long_words_equal_the_reference_tokenizer(spark, ranks):
+    import tiktoken
+    reference = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks,
+                                  special_tokens={})
+    run = sentence(9, 40_000).replace(" ", "")
+    assert len(run) > 190_000
+    texts = [f"one {run[:300]} two é{run[5:400]} three {run[:300]}", run, "ß" * 255 + " end"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    for r in byte_bpe.encode(df, ranks).collect():
+        assert r["ids"] == reference.encode_ordinary(r["text"])
+    for word in (b"a", b"ab", "naïve".encode(), b"z" * 50, run[:99].encode()):
+        assert byte_bpe.merged_long(word, ranks) == reference.encode_ordinary(word.decode())
+
+
 def test_pieces_are_joined_per_list_whatever_is_taken_at_a_time(monkeypatch):
     pieces = pa.array([b"a", b"", b"ccc"], pa.large_binary())
     ids = pa.array([[], [0, 2], None, [1], [2, 2, 0], []], pa.list_(pa.int32()))
