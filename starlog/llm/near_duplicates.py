@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlog.llm.components import connected_components
-from starlog.llm.tables import corpus_table, written
+from starlog.llm.tables import bucketed, corpus_table, written
 from starlog.llm.words import PLAIN, byte_values, mix, slices, windows, word_hashes
 
 SIMILARITY = 0.8
@@ -130,42 +130,52 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 
 def _bands(texts: DataFrame, frequencies: Frequencies) -> DataFrame:
-    """(_content, band, key): the bucket of each content in each band."""
+    """(_content, weight, band, key): the bucket of each content in each band, and its weight."""
     shared = texts.sparkSession.sparkContext.broadcast(frequencies)
 
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = _draw_tables()
         factors = np.arange(3, 3 + 2 * DRAWS, 2, dtype=np.uint64)
         for batch in batches:
-            rows, keys = [], []
+            rows, keys, whole = [], [], []
             for row, shingles, times in document_shingles(batch.column("_text")):
                 if len(shingles):
-                    drawn = weighted_draws(shingles, shared.value.of(shingles) * times,
-                                           tables=tables)
+                    weights = shared.value.of(shingles) * times
+                    drawn = weighted_draws(shingles, weights, tables=tables)
                     rows.append(row)
+                    whole.append(float(weights.sum()))
                     keys.append(mix((drawn.reshape(BANDS, DRAWS) * factors).sum(axis=1))
                                 .astype(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("_content").take(pa.array(rows, pa.int64())),
-                 pa.array(keys, pa.list_(pa.int64()))], ["_content", "keys"])
+                 pa.array(whole, pa.float64()), pa.array(keys, pa.list_(pa.int64()))],
+                ["_content", "weight", "keys"])
 
     return written(
-        texts.mapInArrow(banded, "_content string, keys array<bigint>")
-        .dropDuplicates(["_content"])
-        .select("_content", F.posexplode("keys").alias("band", "key")), "bands")
+        texts.mapInArrow(banded, "_content string, weight double, keys array<bigint>")
+        .select("_content", "weight", F.posexplode("keys").alias("band", "key")), "bands")
 
 
-def _hub_pairs(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each content with the hubs of its buckets."""
+def _hub_pairs(members: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of each content with the hubs of its buckets.
+
+    Two texts have no more in common than the lighter one weighs, so pairs of too unequal
+    weights are left out before any text is read.
+    """
     # Each band has other hubs, so that the members of a family meet many of one another.
     hubs = members.groupBy("band", "key").agg(
         F.count("_content").alias("n"),
         F.array(*[F.min(F.struct(F.xxhash64("_content", "band", F.lit(h)).alias("h"),
-                                 F.col("_content").alias("c")))["c"] for h in range(HUBS)])
+                                 F.struct("_content", "weight").alias("c")))["c"]
+                  for h in range(HUBS)])
         .alias("hubs")).where("n > 1")
     return (members.join(hubs, ["band", "key"])
-            .select("_content", F.explode(F.array_distinct("hubs")).alias("hub"))
-            .where("_content <> hub")
+            .select("_content", "weight", F.explode(F.array_distinct("hubs")).alias("hub"))
+            .select("_content", "weight", F.col("hub._content").alias("hub"),
+                    F.col("hub.weight").alias("hub_weight"))
+            .where((F.col("_content") != F.col("hub"))
+                   & (F.least("weight", "hub_weight")
+                      >= least * (1 - ROUNDING) * F.greatest("weight", "hub_weight")))
             .select(F.least("_content", "hub").alias("a"), F.greatest("_content", "hub").alias("b"))
             .distinct())
 
@@ -217,7 +227,7 @@ def _pairs_between_classes(members: DataFrame, classes: DataFrame, texts: DataFr
                     ["_content", "class", "shingle", "rest", "whole"])
 
     rows = written(
-        texts.join(unsettled, "_content").dropDuplicates(["_content"])
+        texts.join(unsettled.hint("shuffle_hash"), "_content")
         .select("_content", "class", "_text").mapInArrow(
             rarest, "_content string, class string, shingle bigint, rest double, whole double"),
         "rarest-shingles")
@@ -251,7 +261,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, frequencies: Frequencies,
     pairs = written(pairs, "candidates")
     wanted = pairs.select(F.col("a").alias("_content")).unionAll(
         pairs.select(F.col("b").alias("_content"))).distinct()
-    texts = written(texts.join(wanted, "_content", "left_semi").dropDuplicates(["_content"]),
+    texts = written(texts.join(wanted.hint("shuffle_hash"), "_content", "left_semi"),
                     "candidate-texts")
     both = (pairs.join(texts.withColumnsRenamed({"_content": "a", "_text": "text_a"}), "a")
             .join(texts.withColumnsRenamed({"_content": "b", "_text": "text_b"}), "b"))
@@ -267,9 +277,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, frequencies: Frequencies,
 
 
 def _linked(texts: DataFrame, frequencies: Frequencies, least: float) -> DataFrame:
-    """(node, component) of every content that is linked to another."""
+    """(node, component) of every content of different ``texts`` that is linked to another."""
     members = _bands(texts, frequencies)
-    links = _verified(_hub_pairs(members), texts, frequencies, least)
+    links = _verified(_hub_pairs(members, least), texts, frequencies, least)
     classes = written(connected_components(links), "classes")
     pairs = written(_pairs_between_classes(members, classes, texts, frequencies, least), "pairs")
     links = written(_verified(pairs.select("a", "b"), texts, frequencies, least), "more-links")
@@ -295,8 +305,10 @@ def duplicate_classes(df: DataFrame, text: str = "text", least: float = SIMILARI
     texts = df.where(F.col(text).isNotNull()).select(
         F.col("content").alias("_content"), F.col(text).alias("_text"))
     frequencies = shingle_frequencies(df, text)
-    classes = _linked(texts, frequencies, least).select(
-        F.col("node").alias("_node"), F.col("component").alias("_component"))
+    # Whole texts are shuffled once, here; later steps bring short rows to them.
+    with bucketed(texts.dropDuplicates(["_content"]), "_content", "texts") as different:
+        classes = _linked(different, frequencies, least).select(
+            F.col("node").alias("_node"), F.col("component").alias("_component"))
     return (df.join(classes, F.col("content") == F.col("_node"), "left")
             .withColumn("class", F.coalesce("_component", "content")).drop("_node", "_component"))
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,25 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(write_attempt(df, folder))
 
 
+@contextmanager
+def bucketed(df: DataFrame, key: str, name: str) -> Iterator[DataFrame]:
+    """Write ``df`` to the shared work folder, dealt out by ``key``, and offer it for joins.
+
+    Joins on ``key`` then move only the rows of the other side, however often they are made.
+    The catalogue knows the table until the block ends.
+    """
+    spark = df.sparkSession
+    mark = uuid.uuid4().hex
+    table = f"{name}_{mark}"
+    (df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+     .option("path", f"{work_root(spark)}/starlog/corpus-{mark}/{name}")
+     .saveAsTable(table, format="parquet"))
+    try:
+        yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def learning_rows(doc_id):
     """True for the two thirds of documents that models may learn labels from.
 
