@@ -20,7 +20,7 @@ values, which is exact and spreads over the cluster.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -234,12 +234,11 @@ def sampled_flag(df: DataFrame, p: float, seed: int, outcome: str = "stars",
         sizes = {r["_stratum"]: r["count"] for r in keyed.groupBy("_stratum").count().collect()}
     quotas = {s: int(math.ceil(n * p)) for s, n in sizes.items()}
     cut = _window_cutoffs(keyed, quotas, sizes)
-    h = sort_hash(seed, F.col(key))
-    flag = F.lit(False)
+    # Hashes are equally long, so hash and key compare as one text, and each row is hashed once.
+    last = F.lit(None).cast("string")
     for s, (ch, ck) in cut.items():
-        within = (h < F.lit(ch)) | ((h == F.lit(ch)) & (F.col(key) <= F.lit(ck)))
-        flag = F.when(stratum == s, within).otherwise(flag)
-    return F.coalesce(flag, F.lit(False))
+        last = F.when(stratum == s, F.lit(ch + str(ck))).otherwise(last)
+    return F.coalesce(F.concat(sort_hash(seed, F.col(key)), F.col(key)) <= last, F.lit(False))
 
 
 def stratified_split(df: DataFrame, p: float = 0.1, seed: int = 1, outcome: str = "stars",
@@ -249,21 +248,25 @@ def stratified_split(df: DataFrame, p: float = 0.1, seed: int = 1, outcome: str
 
 
 def covered_flag(df: DataFrame, sampled_col: str = "sampled",
-                 keys: Sequence[str] = ("user_id", "film_id")) -> DataFrame:
+                 keys: Sequence[str] = ("user_id", "film_id"),
+                 materialize: Callable[[str, DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``covered``: a sampled row whose every key value occurs on the unsampled side.
 
     One pass against the unsampled side as it was before any repair.  Only sampled rows are
-    looked up; the others cannot be covered and pass through no join.
+    looked up; the others cannot be covered and pass through no join.  They are looked up among
+    the keys that lack an unsampled row.  These are few as a rule: once ``materialize(name, df)``
+    has written them, their size is known, and they can be sent to the rows.
     """
+    write = materialize or (lambda _, df: df)
     sampled = F.coalesce(F.col(sampled_col), F.lit(False))
-    rest = df.where(~sampled)
     looked_up, covered = df.where(sampled), F.lit(True)
     for k in keys:
-        seen = rest.select(k).distinct().withColumn(f"_seen_{k}", F.lit(True))
-        looked_up = looked_up.join(seen, k, "left")
-        covered = covered & F.col(f"_seen_{k}").isNotNull()
+        unseen = write(f"unseen-{k}", df.groupBy(k).agg(F.every(sampled).alias(f"_unseen_{k}"))
+                       .where(F.col(f"_unseen_{k}") & F.col(k).isNotNull()))
+        looked_up = looked_up.join(unseen, k, "left")
+        covered = covered & F.col(k).isNotNull() & F.col(f"_unseen_{k}").isNull()
     return looked_up.withColumn("covered", covered).select(*df.columns, "covered") \
-        .unionByName(rest.withColumn("covered", F.lit(False)))
+        .unionByName(df.where(~sampled).withColumn("covered", F.lit(False)))
 
 
 def repair_coverage(df: DataFrame, sampled_col: str = "sampled",

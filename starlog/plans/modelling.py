@@ -11,7 +11,7 @@ from starlog.operators.splits import covered_flag, stratified_split as add_sampl
 from starlog.plans.facts import FACTS_CTE
 from starlog.plans.store import (DEFAULT_GRID, HOLDOUT_FRACTION, HOLDOUT_SEED, MODEL_COLUMNS,
                                  TARGET_RMSE, RatingStore, param_tag)
-from starlog.sources.facts import FACT_COLUMNS
+from starlog.sources.facts import FACT_COLUMNS, with_derived
 from starlog.sources.model_files import load_model, model_is_saved, save_model
 from starlog.storage import committed_path
 
@@ -279,7 +279,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID) -> Da
 def restore_and_score(spark: SparkSession, folder: str) -> DataFrame:
     """In the given session, load a saved model and score the hold-out facts it names."""
     model, data_path = load_model(spark, folder)
-    hold = spark.read.parquet(data_path).where(F.col("split") == "holdout")
+    hold = with_derived(spark.read.parquet(data_path).where(F.col("split") == "holdout"))
     return predict(hold.select(*MODEL_COLUMNS), model).select("rating_id", "pred")
 
 

@@ -18,7 +18,8 @@ from starlog.operators.effects import (EFFECT_KEYS, MAX_SLOTS, EffectTables, att
                                        fit_effects, prediction)
 from starlog.operators.splits import covered_flag, sampled_flag
 from starlog.session import work_root
-from starlog.sources.facts import FACT_COLUMNS, FEATURE_COLUMNS, build_facts
+from starlog.sources.facts import (DERIVED_COLUMNS, FACT_COLUMNS, FEATURE_COLUMNS, build_facts,
+                                   with_derived)
 from starlog.sources.tables import read_table, table_path
 from starlog.storage import fingerprint, stage
 
@@ -36,6 +37,9 @@ TARGET_RMSE = 0.86490
 
 MODEL_COLUMNS = ["rating_id", "user_id", "film_id", "stars", "genres", "year", "review_week"]
 
+# What split tables store of a fact; MODEL_COLUMNS follow from these.
+STORED_COLUMNS = ["user_id", "film_id", "stars", "rated_at", "genres", "year"]
+
 
 def param_tag(values: Sequence[float]) -> str:
     return hashlib.sha1(",".join(repr(float(v)) for v in values).encode()).hexdigest()[:10]
@@ -74,32 +78,38 @@ class RatingStore:
 
     def facts(self) -> DataFrame:
         """Facts with features: the seven fact columns plus title_clean, year, review_week."""
-        return self.stage("facts", lambda: self._build_facts().select(
-            *FACT_COLUMNS, *FEATURE_COLUMNS))
+        columns = [*FACT_COLUMNS, *FEATURE_COLUMNS]
+        return with_derived(self.stage("facts", lambda: self._build_facts().select(
+            *columns).drop(*DERIVED_COLUMNS))).select(*columns)
 
     def holdout_step(self) -> DataFrame:
-        """Facts with ``sampled`` (10%, seed 1) and ``holdout`` (sampled and covered)."""
+        """Facts without titles, with ``sampled`` (10%, seed 1) and ``holdout`` (sampled and covered)."""
         def build() -> DataFrame:
             facts = self.facts()
-            flagged = facts.withColumn(
-                "sampled", sampled_flag(facts, HOLDOUT_FRACTION, HOLDOUT_SEED))
-            return covered_flag(flagged).withColumnRenamed("covered", "holdout")
-        return self.stage("split-holdout", build)
+            return facts.select("rating_id", *STORED_COLUMNS, sampled_flag(
+                facts, HOLDOUT_FRACTION, HOLDOUT_SEED).alias("sampled"))
+        return covered_flag(self.stage("split-sampled", build),
+                            materialize=self.materializer("split-holdout-coverage")) \
+            .withColumnRenamed("covered", "holdout")
 
     def labelled(self) -> DataFrame:
-        """Every fact with ``split`` in train / validation / holdout, partitioned by split."""
+        """Every fact with ``split`` in train / validation / holdout, partitioned by split.
+
+        It has the columns that models use, without titles.
+        """
         def build() -> DataFrame:
             step = self.holdout_step()
             dev = step.where(~F.col("holdout"))
             flagged = dev.withColumn(
                 "sampled", sampled_flag(dev, VALIDATION_FRACTION, VALIDATION_SEED))
-            repaired = covered_flag(flagged)
+            repaired = covered_flag(
+                flagged, materialize=self.materializer("split-validation-coverage"))
             dev_labelled = repaired.withColumn(
                 "split", F.when(F.col("covered"), "validation").otherwise("train"))
             hold = step.where(F.col("holdout")).withColumn("split", F.lit("holdout"))
-            cols = [*FACT_COLUMNS, *FEATURE_COLUMNS, "split"]
+            cols = [*STORED_COLUMNS, "split"]
             return dev_labelled.select(*cols).unionByName(hold.select(*cols))
-        return self.stage("split-labelled", build, partition_by=["split"])
+        return with_derived(self.stage("split-labelled", build, partition_by=["split"]))
 
     def split_rows(self, *splits: str) -> DataFrame:
         return self.labelled().where(F.col("split").isin(*splits))

@@ -20,6 +20,7 @@ from starlog.functions.weeks import nearest_week
 
 FACT_COLUMNS = ["rating_id", "user_id", "film_id", "stars", "rated_at", "title", "genres"]
 FEATURE_COLUMNS = ["title_clean", "year", "review_week"]
+DERIVED_COLUMNS = ["rating_id", "review_week"]
 
 
 def valid_ratings(log: DataFrame) -> DataFrame:
@@ -47,6 +48,13 @@ def enrich(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
         "title_clean", "year", nearest_week(F.col("rated_at")).alias("review_week"))
 
 
+def with_derived(stored: DataFrame) -> DataFrame:
+    """Add the columns that follow from a fact's own numbers, so that tables need not store them."""
+    return stored.withColumns({
+        "rating_id": rating_id(F.col("user_id"), F.col("film_id"), F.col("rated_at"), F.col("stars")),
+        "review_week": nearest_week(F.col("rated_at"))})
+
+
 def build_facts(log: DataFrame, films: DataFrame) -> DataFrame:
     """Facts with features from the raw rating log and the catalogue."""
     return enrich(distinct_ratings(valid_ratings(log)), films)

@@ -198,6 +198,21 @@ def test_coverage_repair_is_one_pass(spark):
     assert out.where(~F.col("covered")).count() == 8
 
 
+def test_coverage_looks_for_the_few_keys_without_unsampled_rows(spark):
+    df = spark.createDataFrame([(1, 10, False), (1, 20, True), (2, 10, True), (None, 10, True), (3, 10, False)],
+                               "user_id bigint, film_id bigint, sampled boolean")
+    written = {}
+
+    def keep(name, part):
+        written[name] = [r[0] for r in part.collect()]
+        return part
+
+    out = covered_flag(df.unionByName(df.where("user_id = 3").withColumn("sampled", F.lit(True))),
+                       materialize=keep)
+    assert written == {"unseen-user_id": [2], "unseen-film_id": [20]}
+    assert [(r["user_id"], r["film_id"]) for r in out.where("covered").collect()] == [(3, 10)]
+
+
 def test_top_k_keeps_ties(spark):
     df = spark.createDataFrame([("A", 3), ("B", 2), ("C", 2), ("D", 1)], "g string, n bigint")
     got = {r["g"]: r["rank"] for r in top_by_count(df, 2).collect()}
