@@ -13,9 +13,10 @@ training set and penalty, so a grid of penalties, the folds of a cross validatio
 of a backtest cost the same aggregates as a single fit.  Long lists are cut into chunks so that
 the aggregates stay within whole-stage code generation limits.
 
-The rows are joined twice: to the effects of the first key (film), to fit the second (user),
-and to those of the second.  For the other keys, counts and sums per combination of all keys
-but the second say all that the rows say, so their fits never touch the rows again.
+The first effect (film) follows from a count and a sum for every penalty, so rows carry these two
+numbers, not its slots, to the tasks of the second key (user), where all their slots are summed up.
+Rows are joined to the user effects once; the sums of what is left for each later key, and the
+counts of rows that each pair of later keys shares, then say all that the other fits need.
 """
 
 from __future__ import annotations
@@ -54,12 +55,121 @@ class EffectTables:
         return EffectTables(mu=self.mu, lams=[self.lams[slot]], keys=self.keys, tables=tables)
 
 
-def _attach(df: DataFrame, table: DataFrame, key: str, alias: str) -> DataFrame:
+def attach(df: DataFrame, table: DataFrame, key: str, alias: str) -> DataFrame:
     """Left-join one effect table on its key, NULL matching NULL; adds column ``alias``."""
     right = table.select(F.col(key).alias("_k"), F.col("b").alias(alias))
     return df.join(right, df[key].eqNullSafe(right["_k"]), "left").drop("_k")
 
 
+class TrainingSets:
+    """Slots for every training set and penalty, and SQL text for their sums.
+
+    Expressions are written as SQL text: one parse per expression instead of one Column object
+    per operator keeps wide grids cheap to plan.
+    """
+
+    def __init__(self, sets: Sequence[tuple[str, float]], lams: Sequence[float], outcome: str = "stars"):
+        self.rules = [rule for rule, _ in sets]
+        self.means = [f"CAST({float(mu)!r} AS DOUBLE)" for _, mu in sets]
+        self.lams = [abs(float(x)) for x in lams]
+        self.slots = [(s, lam) for s in range(len(sets)) for lam in self.lams]
+        self.outcome = outcome
+        # With one penalty, rows may carry the first effect itself instead of its totals.
+        self.carries_effect = False
+        if len(self.slots) > MAX_SLOTS:
+            raise ValueError(f"at most {MAX_SLOTS} slots per fit; fit chunks separately")
+        self.counts = [F.expr(f"count_if({rule}) AS _n{s}") for s, rule in enumerate(self.rules)]
+
+    def totals(self, rows: DataFrame, key: str) -> DataFrame:
+        """By value of the first key: ``_n<set>`` rows, and ``_y<set>``, their sum less the mean."""
+        sums = [F.expr(f"sum(IF({rule}, `{self.outcome}`, 0D)) - {mu} * count_if({rule}) AS _y{s}")
+                for s, (rule, mu) in enumerate(zip(self.rules, self.means))]
+        return rows.groupBy(key).agg(*self.counts, *sums)
+
+    def first_effect(self, slot: int) -> str:
+        """The first key's effect on a row that carries the totals of its key."""
+        s, lam = self.slots[slot]
+        if self.carries_effect:
+            return f"_y{s}"
+        return f"_y{s} / (_n{s} + CAST({lam!r} AS DOUBLE))"
+
+    def effects(self, grouped: DataFrame, key: str, residuals: Sequence[str]) -> DataFrame:
+        """An effect table from each key's counts ``_n<set>`` and sums of residuals by slot."""
+        n = ", ".join(f"_n{s}" for s in range(len(self.rules)))
+        b = ", ".join(f"IF(_n{s} = 0, NULL, ({r}) / (_n{s} + CAST({lam!r} AS DOUBLE)))"
+                      for (s, lam), r in zip(self.slots, residuals))
+        return grouped.select(key, F.expr(f"array({n}) AS n"), F.expr(f"array({b}) AS b"))
+
+    def residuals(self, known: str = "") -> list[Column]:
+        """Sums ``_p<slot>`` of what the first effect, and ``known`` by slot, leave of the rows."""
+        return [F.expr(f"sum(IF({self.rules[s]}, `{self.outcome}` - {self.means[s]}"
+                       f" - {self.first_effect(i)}{known.format(i)}, 0D)) AS _p{i}")
+                for i, (s, _) in enumerate(self.slots)]
+
+
+def attach_in_place(df: DataFrame, table: DataFrame, key: str, alias: str) -> DataFrame:
+    """As ``attach``, but rows that are dealt out by ``key`` stay where they are.
+
+    A null-safe comparison would deal them out anew, so the one effect of NULL is joined apart.
+    """
+    right = table.select(F.col(key).alias("_k"), F.col("b").alias("_some"))
+    of_null = F.broadcast(right.where("_k IS NULL").select(F.col("_some").alias("_none")))
+    return df.join(right, df[key] == right["_k"], "left").join(of_null, df[key].isNull(), "left") \
+        .withColumn(alias, F.coalesce("_some", "_none")).drop("_k", "_some", "_none")
+
+
+def carry_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """Rows with the totals of their first key, NULL matching NULL."""
+    right = totals.withColumnRenamed(key, "_k")
+    return rows.join(right, rows[key].eqNullSafe(right["_k"]), "left").drop("_k")
+
+
+def fit_later_effects(carrying: DataFrame, fit: TrainingSets, keys: Sequence[tuple[str, str]],
+                      write: Callable[[str, DataFrame], DataFrame], upto: int | None = None
+                      ) -> list[DataFrame]:
+    """Fit all effects but the first, up to ``upto``, on rows that carry the first key's totals."""
+    (name, second), *others = keys[1:]
+    own = [f"_p{i}" for i in range(len(fit.slots))]
+    # The totals of a row's first key must not be taken for the counts of the second.
+    sized = [F.expr(f"count_if({rule}) AS _c{s}") for s, rule in enumerate(fit.rules)]
+    names = {f"_c{s}": f"_n{s}" for s in range(len(fit.rules))}
+    tables = [write(name, fit.effects(carrying.groupBy(second).agg(*sized, *fit.residuals())
+                                      .withColumnsRenamed(names), second, own))]
+    if not others or (upto is not None and upto < 3):
+        return tables
+    later = [key for _, key in others]
+    n = F.array(*[f"_c{s}" for s in range(len(fit.rules))]).alias("_n")
+
+    def cells(rows: DataFrame, groups: list[list[str]], sums: list[Column], left: Column) -> DataFrame:
+        grouped = rows.groupingSets([[F.col(k) for k in group] for group in groups],
+                                    *[F.col(k) for k in later])
+        return grouped.agg(F.grouping_id().alias("_group"), *sized, *sums).select(
+            "_group", *later, n, left.cast("array<double>").alias("_r"))
+
+    def group(*held: str) -> int:
+        """The id of the rows that are grouped by these keys."""
+        return sum(1 << i for i, key in enumerate(reversed(later)) if key not in held)
+
+    parts = cells(attach_in_place(carrying, tables[0], second, "_b"), [[k] for k in later],
+                  fit.residuals(" - _b[{}]"), F.array(*own))
+    pairs = [[a, b] for j, b in enumerate(later) for a in later[:j]]
+    if pairs:
+        parts = parts.unionByName(cells(carrying, pairs, [], F.lit(None)))
+    parts = write("cells", parts)
+    for j, (name, key) in enumerate(others[:None if upto is None else upto - 2]):
+        left = parts.where(F.col("_group") == group(key)).select(key, "_n", "_r")
+        for (_, earlier), table in zip(others[:j], tables[1:]):
+            shared = attach(parts.where(F.col("_group") == group(earlier, key)), table, earlier, "_b")
+            taken = ", ".join(f"-_n[{s}] * _b[{i}]" for i, (s, _) in enumerate(fit.slots))
+            left = left.unionByName(shared.select(
+                key, F.expr("transform(_n, x -> 0L) AS _n"), F.expr(f"array({taken}) AS _r")))
+        grouped = left.groupBy(key).agg(
+            *[F.expr(f"sum(_n[{s}]) AS _n{s}") for s in range(len(fit.rules))],
+            *[F.expr(f"sum(_r[{i}]) AS _p{i}") for i in range(len(fit.slots))])
+        tables.append(write(name, fit.effects(grouped, key, own)))
+    return tables
+
+
 def fit_training_sets(rows: DataFrame, sets: Sequence[tuple[str, float]], lams: Sequence[float],
                       keys: Sequence[tuple[str, str]] = EFFECT_KEYS,
                       materialize: Callable[[str, DataFrame], DataFrame] | None = None,
@@ -73,54 +183,28 @@ def fit_training_sets(rows: DataFrame, sets: Sequence[tuple[str, float]], lams:
     ``materialize(name, df)`` writes a table and returns it read back; it cuts the lineage so
     each step reads the earlier tables, not their plans.
     """
-    lams = [abs(float(x)) for x in lams]
-    slots = [(s, lam) for s in range(len(sets)) for lam in lams]
-    if len(slots) > MAX_SLOTS:
-        raise ValueError(f"at most {MAX_SLOTS} slots per fit; fit chunks separately")
+    fit = TrainingSets(sets, lams, outcome)
     write = materialize or (lambda _, df: df)
-    # Expressions are written as SQL text: one parse per expression instead of one Column
-    # object per operator keeps wide grids cheap to plan.
-    counts = [F.expr(f"{agg} AS {name}{s}") for s, (rule, _) in enumerate(sets)
-              for name, agg in (("_n", f"count_if({rule})"),
-                                ("_y", f"sum(IF({rule}, `{outcome}`, 0D))"))]
-    own = [f"_y{s} - CAST({float(sets[s][1])!r} AS DOUBLE) * _n{s}" for s, _ in slots]
-    earlier = [F.expr(f"sum(IF({sets[s][0]}, _b[{i}], 0D)) AS _p{i}")
-               for i, (s, _) in enumerate(slots)]
-    n = "array(" + ", ".join(f"_n{s}" for s in range(len(sets))) + ")"
-
-    def effects(grouped: DataFrame, key: str, residuals: Sequence[str]) -> DataFrame:
-        """Effects from each key's counts and sums of residuals."""
-        b = ", ".join(f"IF(_n{s} = 0, NULL, ({r}) / (_n{s} + CAST({lam!r} AS DOUBLE)))"
-                      for (s, lam), r in zip(slots, residuals))
-        return grouped.select(key, F.expr(f"{n} AS n"), F.expr(f"array({b}) AS b"))
-
-    keys = list(keys)[:upto]
-    (name, first), *others = keys
-    tables = [write(name, effects(rows.groupBy(first).agg(*counts), first, own))]
-    if others:
-        name, second = others[0]
-        grouped = _attach(rows, tables[0], first, "_b").groupBy(second).agg(*counts, *earlier)
-        tables.append(write(name, effects(
-            grouped, second, [f"{r} - _p{i}" for i, r in enumerate(own)])))
-    if len(keys) < 3:
+    name, first = keys[0]
+    tables = [write(name, fit.effects(fit.totals(rows, first), first, [f"_y{s}" for s, _ in fit.slots]))]
+    if len(keys[:upto]) == 1:
         return tables
-    cells = _attach(rows, tables[1], second, "_b") \
-        .groupBy(first, *[k for _, k in keys[2:]]).agg(*counts, *earlier)
-    left = ", ".join(f"{r} - _p{i} - _n{s} * _b[{i}]"
-                     for i, ((s, _), r) in enumerate(zip(slots, own)))
-    cells = write("cells", _attach(cells, tables[0], first, "_b").select(
-        *[k for _, k in keys[2:]], F.expr(f"{n} AS _n"), F.expr(f"array({left}) AS _r")))
-    for j, (name, key) in enumerate(keys[2:], 2):
-        parts = cells
-        for (earlier_name, earlier_key), table in zip(keys[2:j], tables[2:]):
-            parts = _attach(parts, table, earlier_key, f"_b_{earlier_name}")
-        known = "".join(f" - _n[%d] * _b_{earlier_name}[%d]" for earlier_name, _ in keys[2:j])
-        grouped = parts.groupBy(key).agg(
-            *[F.expr(f"sum(_n[{s}]) AS _n{s}") for s in range(len(sets))],
-            *[F.expr(f"sum(_r[{i}]{known % ((s, i) * (j - 2))}) AS _p{i}")
-              for i, (s, _) in enumerate(slots)])
-        tables.append(write(name, effects(grouped, key, [f"_p{i}" for i in range(len(slots))])))
-    return tables
+    fit.carries_effect = len(fit.lams) == 1
+    carrying = carry_totals(rows, first_totals(tables[0], first, fit), first)
+    if len(fit.slots) > 1:
+        # Rows are narrower than their slots, so they are moved before slots are summed up.
+        carrying = carrying.repartition(F.col(keys[1][1]))
+    return tables + fit_later_effects(carrying, fit, keys, write, upto)
+
+
+def first_totals(table: DataFrame, key: str, fit: TrainingSets) -> DataFrame:
+    """The totals from which a fitted table of first effects follows, or these effects."""
+    if fit.carries_effect:
+        return table.select(key, *[F.expr(f"b[{s}] AS _y{s}") for s in range(len(fit.rules))])
+    width, lam = len(fit.lams), fit.lams[0]
+    return table.select(key, *[F.expr(f"n[{s}] AS _n{s}") for s in range(len(fit.rules))], *[
+        F.expr(f"b[{s * width}] * (n[{s}] + CAST({lam!r} AS DOUBLE)) AS _y{s}")
+        for s in range(len(fit.rules))])
 
 
 def fit_effects(fit_rows: DataFrame, mu: float, lams: Sequence[float],
@@ -128,9 +212,8 @@ def fit_effects(fit_rows: DataFrame, mu: float, lams: Sequence[float],
                 materialize: Callable[[str, DataFrame], DataFrame] | None = None,
                 outcome: str = "stars", upto: int | None = None) -> EffectTables:
     """Fit the sequential effects of one training set for every lam in ``lams`` at once."""
-    keys = tuple(keys)[:upto]
-    tables = fit_training_sets(fit_rows, [("true", mu)], lams, keys, materialize, outcome)
-    return EffectTables(mu=mu, lams=[float(x) for x in lams], keys=keys, tables=[
+    tables = fit_training_sets(fit_rows, [("true", mu)], lams, keys, materialize, outcome, upto)
+    return EffectTables(mu=mu, lams=[float(x) for x in lams], keys=tuple(keys)[:upto], tables=[
         t.withColumn("n", F.col("n")[0]) for t in tables])
 
 
@@ -139,10 +222,27 @@ def attach_effects(rows: DataFrame, model: EffectTables, upto: int | None = None
     upto = len(model.keys) if upto is None else upto
     out = rows
     for (name, key), table in list(zip(model.keys, model.tables))[:upto]:
-        out = _attach(out, table, key, f"b_{name}")
+        out = attach(out, table, key, f"b_{name}")
     return out
 
 
+def grid_errors(rows: DataFrame, model: EffectTables, outcome: str = "stars"
+                ) -> tuple[DataFrame, list[str]]:
+    """Rows joined to all effects, and by slot the SQL text of prediction less outcome.
+
+    Rows carry one count and one sum of their first key, from which its effect follows at every
+    penalty, until they have met the effects of the second.
+    """
+    (_, first), *others = model.keys
+    fit = TrainingSets([("true", model.mu)], model.lams, outcome)
+    joined = carry_totals(rows, first_totals(
+        model.tables[0].withColumn("n", F.array("n")), first, fit), first)
+    for (name, key), table in zip(others, model.tables[1:]):
+        joined = attach(joined, table, key, f"b_{name}")
+    return joined, [f"{fit.means[0]} + {fit.first_effect(i)}" + "".join(
+        f" + b_{name}[{i}]" for name, _ in others) + f" - `{outcome}`" for i in range(len(model.lams))]
+
+
 def prediction(model: EffectTables, slot: int = 0, upto: int | None = None) -> Column:
     """mu plus the first ``upto`` effects at one lam slot; NULL if any key is unseen."""
     upto = len(model.keys) if upto is None else upto

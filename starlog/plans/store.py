@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlog.operators.effects import (EFFECT_KEYS, MAX_SLOTS, EffectTables, attach_effects,
-                                       fit_effects, prediction)
+                                       fit_effects, grid_errors, prediction)
 from starlog.operators.splits import covered_flag, sampled_flag
 from starlog.session import work_root
 from starlog.sources.facts import (DERIVED_COLUMNS, FACT_COLUMNS, FEATURE_COLUMNS, build_facts,
@@ -129,7 +129,7 @@ class RatingStore:
             label: str, upto: int | None = None) -> EffectTables:
         rows = self.split_rows(*splits)
         return fit_effects(rows, mu, lams, upto=upto,
-                           materialize=self.materializer(f"effects-{label}-{param_tag(lams)}"))
+                           materialize=self.materializer(f"fitted-{label}-{param_tag(lams)}"))
 
     def train_fit(self, grid: Sequence[float] = DEFAULT_GRID, upto: int | None = None
                   ) -> list[EffectTables]:
@@ -177,12 +177,10 @@ class RatingStore:
                          if lam in wanted]
                 if not slots:
                     continue
-                scored = attach_effects(val, model)
-                mu_sql = f"CAST({model.mu!r} AS DOUBLE)"
+                scored, errors = grid_errors(val, model)
                 aggs = [F.count(F.lit(1)).alias("_n")]
                 for i, _ in slots:
-                    pred = mu_sql + "".join(f" + b_{name}[{i}]" for name, _ in model.keys)
-                    err = f"({pred}) - stars"
+                    err = errors[i]
                     aggs += [F.expr(f"sqrt(avg(({err}) * ({err}))) AS r{i}"),
                              F.expr(f"count({err}) AS c{i}")]
                 res = scored.agg(*aggs).first()
