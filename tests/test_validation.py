@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlog.functions.weeks import rated_year
-from starlog.operators.effects import fit_training_sets
+from starlog.operators.effects import EFFECT_KEYS, fit_training_sets
 from starlog.plans import modelling, validation
 from starlog.plans.store import RatingStore
 from tests.helpers import data_dir
@@ -115,6 +115,33 @@ def test_one_effect_is_fitted_alone(spark):
     assert [name for name, _ in model.keys] == ["item"]
 
 
+def test_effects_asked_for_one_after_the_other_share_their_tables(spark):
+    store = RatingStore.from_tables(spark, data_dir("sf0.001"))
+    store.dir += "-one-by-one"
+    for upto in (3, 4, 5):
+        model, slot = store.unregularised(upto=upto)
+        assert len(model.tables) == upto
+    whole = fit_training_sets(store.split_rows("train"), [("true", store.train_mean)], [0.0])
+    for (_, key), found, expected in zip(EFFECT_KEYS, model.tables, whole):
+        expected = {r[key]: r["b"][0] for r in expected.collect()}
+        assert {r[key]: r["b"][slot] for r in found.collect()} == pytest.approx(expected, abs=1e-9)
+
+
+def test_many_penalties_do_not_widen_moved_rows(spark):
+    """Rows are moved to their users with a count and a sum, however many penalties there are."""
+    facts = RatingStore.from_tables(spark, data_dir("sf0.001")).facts()
+    moved = []
+
+    def keep(name, df):
+        if name in ("user", "cells"):
+            plan = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+            moved.extend(line for line in plan if "RepartitionByExpression" in line)
+        return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+    fit_training_sets(facts, [("true", 3.5)], [float(i) for i in range(30)], materialize=keep)
+    assert len(moved) >= 2
+
+
 def test_final_model_keeps_its_metadata(spark):
     folder = data_dir("sf0.001")
     modelling.final_model(spark, folder).count()
