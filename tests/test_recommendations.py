@@ -74,6 +74,15 @@ def test_similarity_equals_plain_loops(spark, block):
     assert [x[3] for x in found] == pytest.approx([x[3] for x in sorted(expected)], abs=2e-9)
 
 
+def test_similarity_moves_ratings_and_not_their_products(spark):
+    # 40 users with the same 300 films: 1.8 million products of 12,000 ratings.
+    df = spark.range(12_000).selectExpr("id % 40 AS u", "id div 40 AS f", "CAST(hash(id) % 5 AS double) AS x")
+    found = similar_items(df, "u", "f", "x", 3, 3)
+    assert found.groupBy("f").count().where("count = 3").count() == 300
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "Join" not in plan
+
+
 def test_factors_recover_a_planted_product(spark, work_dir):
     r = random.Random(1)
     users = {1 << 40 | u: [r.gauss(0, 1), r.gauss(0, 1)] for u in range(60)}
