@@ -46,6 +46,21 @@ def test_free_ranks_equal_a_plain_search(spark, block):
         assert free.get(user, [1, 2, 3, 4]) == [x for x in range(1, 300) if x not in ranks][:4]
 
 
+def test_only_ranks_in_reach_are_gathered(spark):
+    r = random.Random(4)
+    sizes = {u: r.choice([2, 5, 60]) for u in range(30)}
+    rows = [(u, f) for u, n in sizes.items() for f in r.sample(range(200), n)] + \
+        [(99, f) for f in range(100, 200)]
+    rated = spark.createDataFrame(rows, "user_id int, film_id int")
+    ranking = spark.range(200).selectExpr("CAST(id AS int) AS film_id", "200 - id AS rank")
+    everything = rated.join(ranking, "film_id").select("user_id", "rank")
+    reached = recommendations.ranks_in_reach(rated, ranking, 3, many=10)
+    assert reached.count() < everything.count() / 2
+    free = [{row["user_id"]: row["shifts"] for row in first_free_ranks(t, "user_id", "rank", 3).collect()}
+            for t in (everything, reached)]
+    assert all(free[1].get(u, [0, 0, 0]) == shifts for u, shifts in free[0].items())
+
+
 @pytest.mark.parametrize("block", [1, 4, 512])
 def test_similarity_equals_plain_loops(spark, block):
     r = random.Random(9)
