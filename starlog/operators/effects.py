@@ -38,6 +38,9 @@ EFFECT_KEYS: tuple[tuple[str, str], ...] = (
 
 MAX_SLOTS = 40
 
+# Keys with so many values that their effects may be too large to send to all tasks.
+MANY_VALUED = ("film_id", "user_id")
+
 
 @dataclass
 class EffectTables:
@@ -55,9 +58,18 @@ class EffectTables:
         return EffectTables(mu=self.mu, lams=[self.lams[slot]], keys=self.keys, tables=tables)
 
 
+def looked_up(table: DataFrame, key: str) -> DataFrame:
+    """A table with one row for each value of ``key``, to be joined to many rows.
+
+    Rows are looked up in a hash table of their partition's values.  A merge join would sort them,
+    and the rows of one frequent film or user are too many for the memory of a task.
+    """
+    return table.hint("shuffle_hash") if key in MANY_VALUED else table
+
+
 def attach(df: DataFrame, table: DataFrame, key: str, alias: str) -> DataFrame:
     """Left-join one effect table on its key, NULL matching NULL; adds column ``alias``."""
-    right = table.select(F.col(key).alias("_k"), F.col("b").alias(alias))
+    right = looked_up(table.select(F.col(key).alias("_k"), F.col("b").alias(alias)), key)
     return df.join(right, df[key].eqNullSafe(right["_k"]), "left").drop("_k")
 
 
@@ -114,13 +126,13 @@ def attach_in_place(df: DataFrame, table: DataFrame, key: str, alias: str) -> Da
     """
     right = table.select(F.col(key).alias("_k"), F.col("b").alias("_some"))
     of_null = F.broadcast(right.where("_k IS NULL").select(F.col("_some").alias("_none")))
-    return df.join(right, df[key] == right["_k"], "left").join(of_null, df[key].isNull(), "left") \
+    return df.join(looked_up(right, key), df[key] == right["_k"], "left").join(of_null, df[key].isNull(), "left") \
         .withColumn(alias, F.coalesce("_some", "_none")).drop("_k", "_some", "_none")
 
 
 def carry_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
     """Rows with the totals of their first key, NULL matching NULL."""
-    right = totals.withColumnRenamed(key, "_k")
+    right = looked_up(totals.withColumnRenamed(key, "_k"), key)
     return rows.join(right, rows[key].eqNullSafe(right["_k"]), "left").drop("_k")
 
 
