@@ -157,12 +157,19 @@ class RatingStore:
         their slot; effects beyond these are not fitted."""
         return self.train_fit(upto=upto)[0], 0
 
+    def with_effects(self, split: str, model: EffectTables) -> DataFrame:
+        """The facts of a split with the effects of their keys.
+
+        Their long text key follows from numbers, so it is made after the joins have moved these.
+        """
+        rows = self.split_rows(split).select(*STORED_COLUMNS, "review_week")
+        return with_derived(attach_effects(rows, model))
+
     def nested_predictions(self) -> DataFrame:
         """Validation facts with ``p0`` .. ``p5``: mu plus the first k unregularised effects."""
         model, slot = self.unregularised()
         model = model.at_slot(slot)
-        val = self.split_rows("validation").select(*MODEL_COLUMNS)
-        joined = attach_effects(val, model)
+        joined = self.with_effects("validation", model)
         preds = {f"p{k}": prediction(model, 0, k) for k in range(len(model.keys) + 1)}
         return joined.select("rating_id", "stars", *[c.alias(n) for n, c in preds.items()])
 
@@ -215,8 +222,7 @@ class RatingStore:
 
     def holdout_predictions(self, grid: Sequence[float] = DEFAULT_GRID) -> DataFrame:
         model = self.final_model(grid)
-        hold = self.split_rows("holdout").select(*MODEL_COLUMNS)
-        return attach_effects(hold, model).select(
+        return self.with_effects("holdout", model).select(
             "rating_id", "stars", prediction(model, 0).alias("pred"))
 
     def report(self, target: float = TARGET_RMSE,

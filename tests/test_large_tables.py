@@ -3,6 +3,8 @@
 import pytest
 
 from starlog.operators.effects import EFFECT_KEYS, attach_effects, fit_effects
+from starlog.plans.store import RatingStore
+from tests.helpers import data_dir
 
 
 @pytest.fixture
@@ -20,3 +22,9 @@ def test_effects_of_films_and_users_are_looked_up_without_a_sort(spark, nothing_
     model = fit_effects(rows, 2.0, [0.0], keys=EFFECT_KEYS[:2])
     plan = attach_effects(rows, model)._jdf.queryExecution().sparkPlan().toString()
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_the_text_key_is_made_after_the_joins(spark, nothing_is_small):
+    found = RatingStore.from_tables(spark, data_dir("sf0.001")).nested_predictions()
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("AS rating_id") == 1 and plan.index("AS rating_id") < plan.index("Join")
