@@ -8,7 +8,7 @@ first and explode the (much smaller) result, not every fact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlog.functions.genres import genre_pieces
@@ -216,15 +216,15 @@ def user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A fact counts once for each distinct genre of its film.
     """
-    per_string = _facts(spark, data_dir).groupBy("user_id", "genres").agg(
+    # Facts are dealt out by user once; all that follows stays within a user.
+    facts = _facts(spark, data_dir).select("user_id", "genres", "stars").repartition("user_id")
+    per_string = facts.groupBy("user_id", "genres").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("stars").alias("_s"))
-    totals = per_string.groupBy("user_id").agg(F.sum("_n").alias("_total"))
-    pieces = per_string.select(
-        "user_id", F.explode(F.array_distinct(genre_pieces(F.col("genres")))).alias("genre"),
+    pieces = per_string.withColumn("_total", F.sum("_n").over(Window.partitionBy("user_id"))).select(
+        "user_id", "_total", F.explode(F.array_distinct(genre_pieces(F.col("genres")))).alias("genre"),
         "_n", "_s")
-    return (pieces.groupBy("user_id", "genre").agg(F.sum("_n").alias("n"), F.sum("_s").alias("_s"))
-            .join(totals.withColumnRenamed("user_id", "_user"),
-                  F.col("user_id").eqNullSafe(F.col("_user")))
+    return (pieces.groupBy("user_id", "genre", "_total")
+            .agg(F.sum("_n").alias("n"), F.sum("_s").alias("_s"))
             .select("user_id", "genre", "n", (F.col("n") / F.col("_total")).alias("share"),
                     (F.col("_s") / F.col("n")).alias("mean_stars")))
 

@@ -3,6 +3,7 @@
 import pytest
 
 from starlog.operators.effects import EFFECT_KEYS, attach_effects, fit_effects
+from starlog.plans import exploration
 from starlog.plans.store import RatingStore
 from tests.helpers import data_dir
 
@@ -28,3 +29,9 @@ def test_the_text_key_is_made_after_the_joins(spark, nothing_is_small):
     found = RatingStore.from_tables(spark, data_dir("sf0.001")).nested_predictions()
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("AS rating_id") == 1 and plan.index("AS rating_id") < plan.index("Join")
+
+
+def test_genre_profiles_read_the_facts_once(spark):
+    found = exploration.user_genre_profile(spark, data_dir("sf0.001"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1 and "Join" not in plan
