@@ -26,28 +26,40 @@ def rating_log_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "film_ratings")
     films = read_table(spark, data_dir, "films").select("film_id").distinct() \
         .withColumn("_known", F.lit(True))
-    flagged = log.join(films, "film_id", "left")
-    valid = F.col("film_id").isNotNull() & is_valid_stars(F.col("stars"))
 
     def count_if(cond):
         return F.count(F.when(cond, 1))
 
-    simple = flagged.agg(
-        count_if(F.col("film_id").isNull()).alias("null_film"),
-        count_if(F.col("stars").isNull()).alias("null_stars"),
+    # Rows are counted by film first, so the catalogue meets one row for each film.
+    by_film = log.groupBy("film_id").agg(
+        F.count(F.lit(1)).alias("_n"), count_if(F.col("stars").isNull()).alias("null_stars"),
         count_if(F.col("stars").isNotNull() & ~is_valid_stars(F.col("stars"))).alias("off_scale"),
-        count_if(F.col("film_id").isNotNull() & F.col("_known").isNull()).alias("unknown_film"),
-        count_if(F.col("feed").isNull()).alias("null_feed")).first().asDict()
-    # Copies beyond the first: the grouping key is the whole row (no hot key).
-    redelivery = log.groupBy(*log.columns).count() \
-        .agg(F.sum(F.col("count") - 1)).first()[0] or 0
-    repeat = log.where(valid).groupBy("user_id", "film_id", "stars", "rated_at").count() \
-        .agg(F.sum(F.col("count") - 1)).first()[0] or 0
-    counts = {**simple, "redelivery": redelivery, "repeat_fact": repeat}
-    return spark.createDataFrame([(c, int(counts[c])) for c in LOG_CHECKS],
+        count_if(F.col("feed").isNull()).alias("null_feed")).join(films, "film_id", "left")
+    simple = by_film.agg(
+        F.sum(F.when(F.col("film_id").isNull(), F.col("_n"))).alias("null_film"),
+        F.sum(F.when(F.col("film_id").isNotNull() & F.col("_known").isNull(), F.col("_n")))
+        .alias("unknown_film"),
+        *[F.sum(c).alias(c) for c in ("null_stars", "off_scale", "null_feed")]).first().asDict()
+    counts = {**simple, **copy_counts(log).first().asDict()}
+    return spark.createDataFrame([(c, int(counts[c] or 0)) for c in LOG_CHECKS],
                                  "check string, n bigint")
 
 
+def copy_counts(log: DataFrame) -> DataFrame:
+    """One row: ``redelivery`` counts the log's copies of whole rows, and ``repeat_fact`` those of
+    valid facts, beyond the first of each (NULL for an empty log).
+
+    Few rows are copies, so grouping them before they are moved would only fill memory.  They
+    are dealt out by fact once, and both kinds of copies are counted where they then lie.
+    """
+    fact = ["user_id", "film_id", "stars", "rated_at"]
+    valid = F.col("film_id").isNotNull() & is_valid_stars(F.col("stars"))
+    rows = log.repartition(*fact).groupBy(*log.columns).agg(F.count(F.lit(1)).alias("_n"))
+    facts = rows.groupBy(*fact).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_rows"))
+    return facts.agg(F.sum(F.col("_n") - F.col("_rows")).alias("redelivery"),
+                     F.sum(F.when(valid, F.col("_n") - 1)).alias("repeat_fact"))
+
+
 def catalogue_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per film: no parsable year, no genres, padded title, title shared with another id."""
     films = with_title_parts(read_table(spark, data_dir, "films")) \

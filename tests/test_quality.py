@@ -59,6 +59,18 @@ def test_log_checks_match_pandas(spark):
     assert got == want
 
 
+def test_copies_are_counted_after_one_move_of_the_log(spark):
+    # Made up: two whole rows alike, the same fact in another delivery, and an invalid rating twice.
+    rows = [(1, 1, 4.0, 10, "a"), (1, 1, 4.0, 10, "a"), (1, 1, 4.0, 10, None), (1, 2, 4.0, 10, "a"),
+            (2, 1, 9.0, 10, "a"), (2, 1, 9.0, 10, "a"), (3, None, 4.0, 10, "a")]
+    log = spark.createDataFrame(rows, "user_id int, film_id int, stars double, rated_at int, feed string")
+    counts = quality.copy_counts(log)
+    assert tuple(counts.first()) == (2, 2)
+    assert tuple(quality.copy_counts(log.limit(0)).first()) == (None, None)
+    plan = counts._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") > plan.index("keys=[user_id")
+
+
 INT = re.compile(r"-?[0-9]+")
 STARS = re.compile(r"[0-9]+(\.[0-9]+)?")
 
