@@ -204,14 +204,14 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text",
     parallel = df.sparkSession.sparkContext.defaultParallelism
     known = shared.repartition(4 * parallel).select(
         "word", merged(F.col("word"), ranks).alias("ids")).toArrow()
-    words = df.sparkSession.sparkContext.broadcast(known["word"].to_pylist())
+    words = df.sparkSession.sparkContext.broadcast(known["word"].combine_chunks())
     codes = df.sparkSession.sparkContext.broadcast(_flat(known["ids"].combine_chunks()))
     table = df.sparkSession.sparkContext.broadcast(ranks)
     pattern = SPLIT
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Texts as numbers of words, with the words that the task has not met before."""
-        split, numbers = regex.compile(pattern).findall, _Words(words.value)
+        split, numbers = regex.compile(pattern).findall, _Words(words.value.to_pylist())
         for batch in batches:
             size = max(1, (16 << 20) * len(batch) // max(batch.column("_text").nbytes, 1))
             for first in range(0, len(batch), size):
@@ -220,7 +220,7 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text",
                 for value in part.column("_text").to_pylist():
                     fresh.append(len(numbers) > len(words.value) + TASK_WORDS)
                     if fresh[-1]:
-                        numbers = _Words(words.value)
+                        numbers = _Words(words.value.to_pylist())
                     refs += map(numbers.__getitem__, split(value or ""))
                     sizes.append(len(refs))
                     new.append(numbers.new)
