@@ -149,3 +149,23 @@ def test_final_model_keeps_its_metadata(spark):
     [row] = store.stage(f"final-model-{modelling.param_tag(modelling.DEFAULT_GRID)}", lambda: None).collect()
     assert (row["mu"], row["lam"]) == (store.train_mean, store.chosen_lambda())
     assert tuple(row["keys"]) == KEYS
+
+
+def test_backtest_moves_no_row_with_a_number_for_each_year(spark, monkeypatch):
+    rows = spark.range(6000).selectExpr(
+        "CAST(id % 12 AS int) AS rated_year", "id % 71 AS user_id", "id % 53 AS film_id", "'Drama' AS genres",
+        "2000 AS year", "DATE'2001-01-07' AS review_week", "1D + id % 5 AS stars")
+    tables = {}
+
+    def keep(_, name, df):
+        tables[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+    class Store:
+        def materializer(self, prefix):
+            return lambda name, df: keep(prefix, name, df)
+
+    assert validation.backtest(rows, 1.0, Store()).count() == 11
+    # The effects of a film are moved once for all its ratings by a group of users.
+    moved = tables["user"][tables["user"].index("RepartitionByExpression"):]
+    assert "collect_list" in moved and "Generate" not in moved
