@@ -137,9 +137,13 @@ def carry_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
 
 
 def fit_later_effects(carrying: DataFrame, fit: TrainingSets, keys: Sequence[tuple[str, str]],
-                      write: Callable[[str, DataFrame], DataFrame], upto: int | None = None
-                      ) -> list[DataFrame]:
-    """Fit all effects but the first, up to ``upto``, on rows that carry the first key's totals."""
+                      write: Callable[[str, DataFrame], DataFrame], upto: int | None = None,
+                      rows: DataFrame | None = None) -> list[DataFrame]:
+    """Fit all effects but the first, up to ``upto``, on rows that carry the first key's totals.
+
+    ``rows`` are the same rows before they were given these totals and moved, if they were: that is
+    all that counting needs.
+    """
     (name, second), *others = keys[1:]
     own = [f"_p{i}" for i in range(len(fit.slots))]
     # The totals of a row's first key must not be taken for the counts of the second.
@@ -152,7 +156,7 @@ def fit_later_effects(carrying: DataFrame, fit: TrainingSets, keys: Sequence[tup
     later = [key for _, key in others]
     parts = _cells(attach_in_place(carrying, tables[0], second, "_b"), fit, later, [[k] for k in later],
                    fit.residuals(" - _b[{}]"))
-    parts = write("cells", _with_pairs(parts, carrying, fit, later))
+    parts = write("cells", _with_pairs(parts, carrying if rows is None else rows, fit, later))
     return tables + _fit_cells(parts, fit, others[:None if upto is None else upto - 2], later, write)
 
 
@@ -252,7 +256,7 @@ def fit_training_sets(rows: DataFrame, sets: Sequence[tuple[str, float]], lams:
     if len(fit.slots) > 1:
         # Rows are narrower than their slots, so they are moved before slots are summed up.
         carrying = carrying.repartition(F.col(keys[1][1]))
-    return tables + fit_later_effects(carrying, fit, keys, write, upto)
+    return tables + fit_later_effects(carrying, fit, keys, write, upto, rows)
 
 
 def first_totals(table: DataFrame, key: str, fit: TrainingSets) -> DataFrame:

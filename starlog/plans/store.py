@@ -86,11 +86,11 @@ class RatingStore:
         """Facts without titles, with ``sampled`` (10%, seed 1) and ``holdout`` (sampled and covered)."""
         def build() -> DataFrame:
             facts = self.facts()
-            return facts.select("rating_id", *STORED_COLUMNS, sampled_flag(
+            return facts.select(*STORED_COLUMNS, sampled_flag(
                 facts, HOLDOUT_FRACTION, HOLDOUT_SEED).alias("sampled"))
-        return covered_flag(self.stage("split-sampled", build),
-                            materialize=self.materializer("split-holdout-coverage")) \
-            .withColumnRenamed("covered", "holdout")
+        return with_derived(covered_flag(self.stage("split-sampled", build),
+                                         materialize=self.materializer("split-holdout-coverage"))
+                            .withColumnRenamed("covered", "holdout"))
 
     def labelled(self) -> DataFrame:
         """Every fact with ``split`` in train / validation / holdout, partitioned by split.

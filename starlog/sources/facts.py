@@ -29,8 +29,11 @@ def valid_ratings(log: DataFrame) -> DataFrame:
 
 
 def distinct_ratings(ratings: DataFrame) -> DataFrame:
-    """One row per (user, film, stars, time): redeliveries count once."""
-    return ratings.select("user_id", "film_id", "stars", "rated_at").distinct()
+    """One row per (user, film, stars, time): redeliveries count once.
+
+    Ratings are dealt out by film, so that the catalogue can be joined where they are.
+    """
+    return ratings.select("user_id", "film_id", "stars", "rated_at").repartition("film_id").distinct()
 
 
 def enrich(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from starlog.functions.weeks import rated_year
 from starlog.operators.effects import EFFECT_KEYS, fit_training_sets
 from starlog.plans import modelling, validation
 from starlog.plans.store import RatingStore
+from starlog.sources.facts import build_facts
 from tests.helpers import data_dir
 
 KEYS = ("film_id", "user_id", "genres", "year", "review_week")
@@ -169,3 +170,27 @@ def test_backtest_moves_no_row_with_a_number_for_each_year(spark, monkeypatch):
     # The effects of a film are moved once for all its ratings by a group of users.
     moved = tables["user"][tables["user"].index("RepartitionByExpression"):]
     assert "collect_list" in moved and "Generate" not in moved
+
+
+def test_pairs_of_keys_are_counted_without_moving_rows(spark):
+    rows = spark.range(500).selectExpr(
+        "id % 7 AS film_id", "id % 11 AS user_id", "'Drama' AS genres", "2000 AS year",
+        "DATE'2001-01-07' AS review_week", "1D + id % 5 AS stars")
+    plans = {}
+
+    def keep(name, df):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+    fit_training_sets(rows, [("true", 3.0)], [1.0], materialize=keep)
+    pairs = plans["cells"][plans["cells"].rindex("Aggregate"):]
+    assert "Join" in plans["cells"] and "Join" not in pairs
+
+
+def test_ratings_are_moved_once_to_their_films(spark):
+    log = spark.range(100).selectExpr("id % 9 AS user_id", "id % 7 AS film_id", "4D AS stars", "id % 3 AS rated_at")
+    films = spark.range(7).selectExpr("id AS film_id", "'Film (2000)' AS title", "'Drama' AS genres")
+    facts = build_facts(log, films.hint("merge"))
+    assert facts.count() == log.distinct().count()
+    plan = facts._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 2
