@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from starlog.operators.factors import learn_factors, with_factor_product
+from starlog.operators.factors import learn_factors, side_by_side, with_factor_product
 from starlog.operators.ranking import first_free_ranks, with_tied_positions
 from starlog.operators.similarity import similar_items
 from starlog.plans import modelling, recommendations
@@ -115,6 +115,24 @@ def test_factors_recover_a_planted_product(spark, work_dir):
     assert left < 0.02 * before
 
 
+def test_fits_on_numbered_keys_are_scored_together(spark):
+    rows = spark.range(400).selectExpr("CAST(id % 20 AS int) AS u", "CAST(id div 20 AS int) AS f",
+                                       "CAST(hash(id) % 7 AS double) AS x")
+    written = []
+
+    def write(name, table):
+        written.append(name)
+        return table.localCheckpoint()
+
+    fits = [learn_factors(rows, "u", "f", "x", rank, 0.1, write) for rank in (1, 2)]
+    assert written == ["u-factors", "f-factors"] * 2
+    users, films = zip(*fits)
+    together = with_factor_product(rows, side_by_side(users, "u"), side_by_side(films, "f"), "u", "f", "p")
+    apart = [{(r.u, r.f): r.p for r in with_factor_product(rows, *fit, "u", "f", "p").collect()} for fit in fits]
+    assert {(r.u, r.f): r.p for r in together.collect()} == {
+        key: [products[key] for products in apart] for key in apart[0]}
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_factor_predictions_are_whole_and_near_the_model(spark, scale):
     folder = data_dir(scale)
